@@ -1,0 +1,48 @@
+"""Spark sessions, and running independent Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_ACTIONS = 8
+
+# These settings only affect speed. Every job gives the same result in any other session.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Split a hot join key even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods, and wide feature projections would produce them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a Python call site per expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    app_name: str = "panelcast",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
+    """Start a session suited to the library; `settings` override the defaults."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    if master is not None:
+        builder = builder.master(master)
+    return builder.getOrCreate()
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a Spark action per item at the same time, so that narrow jobs share the cluster."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]

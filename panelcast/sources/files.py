@@ -1,0 +1,58 @@
+"""The few file operations that Spark's readers and writers lack.
+
+They go through Hadoop, so a path means the same here as it does to Spark, on any file system.
+Nothing in this module deletes a path it is given.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    return posixpath.join(folder, *names)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def make_unique_folder(spark: SparkSession, parent: str, label: str, *, keep: bool) -> str:
+    """Make a folder that did not exist before. Unless kept, it goes when the application ends."""
+    path = join(parent, f"{label}-{uuid.uuid4().hex}")
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    if not keep:
+        file_system.deleteOnExit(location)
+    return path
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,47 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from panelcast.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder the cluster names for checkpoints, which Spark is set up to use on return.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="panelcast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str, *, keep: bool = False) -> str:
+    """A fresh folder on shared storage."""
+    return files.make_unique_folder(spark, shared_folder(spark), label, keep=keep)
+
+
+def stage(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once and return it as a table, for results that are read several times."""
+    spark = frame.sparkSession
+    path = files.join(new_folder(spark, label), "rows")
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like `stage`, where the partitions and the order of their rows must be preserved."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()

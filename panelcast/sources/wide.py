@@ -1,0 +1,112 @@
+"""Wide tables: id columns followed by one text column per day."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.days import Days
+from panelcast.functions.numeric import parse_numbers
+from panelcast.operators.packed import FIRST_DAY, LAST_DAY, PackedPanel
+from panelcast.operators.partitioning import is_small_table, spread
+
+# A day heads its column as 2024-02-29 in CSV files and as d_2024_02_29 in Parquet tables.
+DAY_HEADER = re.compile(r"\d{4}-\d\d-\d\d|d_\d{4}_\d\d_\d\d", re.ASCII)
+
+
+class LayoutError(ValueError):
+    """A table does not have the columns that its kind requires."""
+
+
+def day_of_header(header: str) -> date:
+    if DAY_HEADER.fullmatch(header):
+        try:
+            return date.fromisoformat(header.removeprefix("d_").replace("_", "-"))
+        except ValueError as error:
+            raise LayoutError(f"column header {header!r} is no date: {error}") from None
+    raise LayoutError(f"column header {header!r} is no date")
+
+
+def parquet_header(day: date) -> str:
+    return f"d_{day:%Y_%m_%d}"
+
+
+class WideTable:
+    """One measure, called `value`, for every id and day. Rows with equal ids are copies.
+
+    Methods that take `days` read only the columns of those days, all of them by default. A day
+    without a column reads as empty, so tables with different spans line up.
+    """
+
+    def __init__(
+        self, frame: DataFrame, ids: Sequence[str], value: str, *, numeric: bool = True
+    ) -> None:
+        headers = frame.columns
+        if missing := [name for name in ids if name not in headers]:
+            raise LayoutError(f"the {value} table lacks its id columns {missing}")
+        self.frame = frame
+        self.ids = list(ids)
+        self.value = value
+        self.numeric = numeric
+        self._headers = {day_of_header(name): name for name in headers if name not in ids}
+        if not self._headers or len(self._headers) != len(headers) - len(ids):
+            raise LayoutError(f"the {value} table needs date columns, and only one for each day")
+        self.days = Days(min(self._headers), max(self._headers))
+
+    def cells(self, days: Days | None = None) -> Column:
+        """A row's cells as an array of text, in date order."""
+        names = (self._headers.get(day) for day in days or self.days)
+        items = ", ".join(f"`{name}`" if name else "NULL" for name in names)
+        return F.expr(f"CAST(array({items}) AS array<string>)")
+
+    def distinct_count(self, id_column: str) -> int:
+        return self.frame.select(id_column).distinct().count()
+
+    def summarise(
+        self, summary: Callable[[Column], dict[str, Column]], days: Days | None = None
+    ) -> DataFrame:
+        """One row per id, with the columns that `summary` makes of the array of its values."""
+        rows = self._spread(self.frame.select(*self.ids, self.cells(days).alias("_values")))
+        if self.numeric:
+            rows = rows.withColumn("_values", parse_numbers(F.col("_values")))
+        return rows.withColumns(summary(F.col("_values"))).drop("_values").dropDuplicates(self.ids)
+
+    def pack(self, days: Days | None = None) -> PackedPanel:
+        """One row per id, with its values in an array."""
+        frame = self.summarise(lambda values: {self.value: values}, days)
+        return PackedPanel(frame, self.ids, days or self.days, (self.value,))
+
+    def melt(self, days: Days | None = None) -> DataFrame:
+        """One row per id and day, with null for a cell that holds no value."""
+        return self.pack(days).melt()
+
+    def raw(self) -> PackedPanel:
+        """Every row, copies included, with its cells as unparsed text under the name `cell`."""
+        rows = self._spread(self.frame.select(*self.ids, self.cells().alias("cell")))
+        return PackedPanel(rows, self.ids, self.days, ("cell",))
+
+    def grid(self, days: Days | None = None) -> PackedPanel:
+        """The ids and days alone; no cell is read."""
+        ids = self._spread(self.frame.select(self.ids)).distinct()
+        return PackedPanel(ids, self.ids, days or self.days)
+
+    def followed_by(self, later: WideTable) -> PackedPanel:
+        """The grids of both tables as one, in which each id has the days of the tables it is in."""
+        if later.days.first <= self.days.last:
+            raise LayoutError(f"days from {later.days.first} do not follow {self.days.last}")
+        spans = self._spread(self._spans().unionByName(later._spans()))
+        frame = spans.groupBy(self.ids).agg(
+            F.min(FIRST_DAY).alias(FIRST_DAY), F.max(LAST_DAY).alias(LAST_DAY)
+        )
+        return PackedPanel(frame, self.ids, Days(self.days.first, later.days.last))
+
+    def _spans(self) -> DataFrame:
+        first, last = F.lit(self.days.first), F.lit(self.days.last)
+        return self.frame.select(*self.ids, first.alias(FIRST_DAY), last.alias(LAST_DAY))
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return spread(rows, self.ids) if is_small_table(self.frame) else rows
