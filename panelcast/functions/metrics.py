@@ -7,7 +7,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Validation error over training error: a model overfits above the one and underfits below the other.
+# Bounds on the ratio of validation error to training error.
 OVERFIT_RATIO = 1.2
 UNDERFIT_RATIO = 0.8
 

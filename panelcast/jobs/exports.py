@@ -10,11 +10,11 @@ from panelcast.operators.forecast_log import finite_predictions, model_names
 from panelcast.operators.joins import join_shuffled
 from panelcast.operators.packed import PackedPanel
 from panelcast.operators.submission import output_names, submission_id, submitted_units
-from panelcast.session import map_concurrently
+from panelcast.operators.wide import parquet_header
+from panelcast.runtime.scratch import stage
+from panelcast.runtime.session import map_concurrently
 from panelcast.sources.outputs import JobOutput
 from panelcast.sources.retail import RetailData
-from panelcast.sources.scratch import stage
-from panelcast.sources.wide import parquet_header
 
 SHEET_KEY = ["model_name", *SERIES]
 

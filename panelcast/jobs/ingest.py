@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from panelcast.functions.numeric import is_blank, parse_number
 from panelcast.operators.cells import rejected_cells
 from panelcast.operators.joins import join_shuffled, union_all
-from panelcast.session import map_concurrently
+from panelcast.operators.wide import WideTable
+from panelcast.runtime.session import map_concurrently
 from panelcast.sources.outputs import JobOutput
 from panelcast.sources.retail import DIMENSION_LAYOUTS, WIDE_LAYOUTS, RetailData
-from panelcast.sources.wide import WideTable
 
 
 def ingest_wide_tables(
@@ -38,13 +38,17 @@ def ingest_wide_tables(
         return cells, _count_values(stored, table, name)
 
     cells, counts = zip(*map_concurrently(spark, load, names))
-    rejects = (rejected_cells(rows, name) for name, rows in zip(names, cells) if tables[name].numeric)
-    quarantine = output.write_table(union_all(rejects), "rejected_cells")
+    rejects = union_all(
+        rejected_cells(rows, name) for name, rows in zip(names, cells) if tables[name].numeric
+    )
+    quarantine = output.write_table(rejects, "rejected_cells")
 
     rejected = quarantine.groupBy("source", "date").agg(F.count("*").alias("n_rejected"))
     account = join_shuffled(union_all(counts), rejected, ["source", "date"]).fillna(0, "n_rejected")
     n_blank = (F.col("n_cells") - F.col("n_values") - F.col("n_rejected")).alias("n_blank")
-    return account.select("source", "date", "n_cells", "n_values", n_blank, "n_rejected", "value_sum")
+    return account.select(
+        "source", "date", "n_cells", "n_values", n_blank, "n_rejected", "value_sum"
+    )
 
 
 def ingest_dimensions(
@@ -79,6 +83,8 @@ def _typed(cells: DataFrame, table: WideTable) -> DataFrame:
 def _count_values(stored: DataFrame, table: WideTable, source: str) -> DataFrame:
     total = F.sum(table.value) if table.numeric else F.lit(None).cast("double")
     counts = stored.groupBy("date").agg(
-        F.count("*").alias("n_cells"), F.count(table.value).alias("n_values"), total.alias("value_sum")
+        F.count("*").alias("n_cells"),
+        F.count(table.value).alias("n_values"),
+        total.alias("value_sum"),
     )
     return counts.withColumn("source", F.lit(source))

@@ -9,10 +9,9 @@ from panelcast.keys import SERIES_DAY
 from panelcast.operators import reports
 from panelcast.operators.panel import require_unique
 from panelcast.plans.panel.shapes import merged_panel
-from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import JobOutput
+from panelcast.sources.report_tables import new_winners, quarantine_table
 from panelcast.sources.retail import RetailData
-from panelcast.sources.scratch import stage
 
 HISTORY_SCHEMA = f"{reports.VALID_REPORT_SCHEMA}, action string"
 
@@ -48,22 +47,11 @@ def sales_history_upsert(
         }
         history.replace(data.sales.melt().withColumns(unreported))
     quarantine_table(output).upsert(reports.invalid_reports(data.feed))
-    merge_reports(history, data.feed)
-    return history.read().drop("reported_at")
-
-
-def quarantine_table(output: JobOutput) -> KeyedTable:
-    """Where a job keeps the reports that it cannot use."""
-    schema = reports.INVALID_REPORT_SCHEMA
-    return output.keyed_table("invalid_reports", schema, ["report_id"], day="report_day")
 
-
-def merge_reports(history: KeyedTable, feed: DataFrame) -> None:
-    winners = stage(reports.winning_reports(reports.valid_reports(feed)), "winners")
-    newer = reports.superseding(winners, history.matching(winners.select(SERIES_DAY)))
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("units_sold") == F.col("stored.units_sold"), "unchanged")
         .otherwise("updated")
     )
-    history.upsert(newer.withColumn("action", action))
+    history.upsert(new_winners(history, data.feed).withColumn("action", action))
+    return history.read().drop("reported_at")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from panelcast.models.linear import LinearModel
 from panelcast.operators.id_codes import IdCodes
-from panelcast.sources import files
+from panelcast.runtime import files
 
 MODEL_SCHEMA = "intercept double, features array<string>, coefficients array<double>"
 

@@ -47,9 +47,10 @@ class Dimension:
         return self._join(facts, first, "left")
 
     def attach_list(self, facts: DataFrame) -> DataFrame:
-        """Add all the id's labels as a sorted array. No row is added or lost."""
+        """Add all the id's labels as a sorted array, empty if it has none."""
         lists = self.per_id().select(self.key, F.col("labels").alias(self.label))
-        return self._join(facts, lists, "left")
+        joined = self._join(facts, lists, "left")
+        return joined.withColumn(self.label, F.coalesce(self.label, F.array()))
 
     def attach_only(self, facts: DataFrame) -> DataFrame:
         """Add the id's label, and refuse a dimension in which any id has several."""

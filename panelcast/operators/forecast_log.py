@@ -9,8 +9,9 @@ from panelcast.days import Days
 from panelcast.functions.numeric import is_finite
 from panelcast.keys import SERIES, SERIES_DAY
 from panelcast.operators.joins import join_shuffled
+from panelcast.operators.panel import labelled
 from panelcast.operators.partitioning import is_small_table, spread
-from panelcast.sources.wide import WideTable
+from panelcast.operators.wide import WideTable
 
 
 def finite_predictions(log: DataFrame, days: Days) -> DataFrame:
@@ -32,7 +33,7 @@ def paired_with_actuals(log: DataFrame, sales: WideTable, days: Days) -> DataFra
     actuals = sales.pack(days).frame
     joined = join_shuffled(distinct_predictions(log, days), actuals, SERIES, "inner")
     actual = F.get("units_sold", days.position()).alias("units_sold")
-    return joined.select("model_name", *SERIES_DAY, actual, "prediction").dropna(subset="units_sold")
+    return labelled(joined.select("model_name", *SERIES_DAY, actual, "prediction"))
 
 
 def model_names(log: DataFrame) -> DataFrame:

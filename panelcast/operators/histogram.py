@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import join_lookup
-from panelcast.sources.scratch import stage
+from panelcast.runtime.scratch import stage
 
 BINS = 50
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.keys import SERIES
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.ordering import with_positions
-from panelcast.sources.scratch import stage
+from panelcast.runtime.scratch import stage
 
 UNSEEN = -1
 

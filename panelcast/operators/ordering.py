@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import join_shuffled
-from panelcast.sources.scratch import stage
+from panelcast.runtime.scratch import stage
 
 TOP_K_FAN_IN = 64
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from panelcast.days import Days
 from panelcast.operators.joins import join_lookup, join_shuffled
-from panelcast.sources.scratch import stage
+from panelcast.runtime.scratch import stage
 
 if TYPE_CHECKING:
-    from panelcast.sources.wide import WideTable
+    from panelcast.operators.wide import WideTable
 
 # Optional columns that restrict a series to a part of the panel's days.
 FIRST_DAY = "_first_day"

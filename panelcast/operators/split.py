@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.days import Days
 from panelcast.functions.numeric import last_present, parse_numbers
-from panelcast.sources.wide import WideTable
+from panelcast.operators.wide import WideTable
 
 VALIDATION_DAYS = 30
 

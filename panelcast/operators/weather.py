@@ -9,7 +9,7 @@ from panelcast.days import Days
 from panelcast.functions.numeric import flag
 from panelcast.keys import STORE_DAY
 from panelcast.operators.joins import join_lookup
-from panelcast.sources.wide import WideTable
+from panelcast.operators.wide import WideTable
 
 # The conditions that stations report, and those that keep shoppers away or draw them out.
 CONDITIONS = ("Cloudy", "Rainy", "Snowy", "Sunny")

@@ -17,8 +17,8 @@ from panelcast.operators.lookback import History, with_series_features
 from panelcast.operators.panel import labelled
 from panelcast.operators.quantiles import exact_medians
 from panelcast.operators.weather import CONDITIONS, with_weather
+from panelcast.runtime.scratch import stage
 from panelcast.sources.retail import RetailData
-from panelcast.sources.scratch import stage
 
 MIN_MOVES_FOR_SLOPE = 3
 # Sketches of 2^14 registers count distinct values with a standard error of 0.8%.

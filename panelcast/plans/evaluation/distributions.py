@@ -19,8 +19,8 @@ from panelcast.operators.ordering import top_k
 from panelcast.operators.quantiles import exact_medians, exact_percentiles
 from panelcast.operators.submission import submitted_units
 from panelcast.plans.evaluation.pairs import validation_pairs
+from panelcast.runtime.scratch import stage
 from panelcast.sources.retail import RetailData
-from panelcast.sources.scratch import stage
 
 BAND_PERCENTS = (5, 25, 50, 75, 95)
 # The rank of an estimated band is off by at most one part in this many.
@@ -47,7 +47,8 @@ def residual_qq_table(spark: SparkSession, folder: str) -> DataFrame:
     fitted = residuals.groupBy("model_name").agg(
         F.avg("residual").alias("mean"), F.stddev_pop("residual").alias("std")
     )
-    normal = F.element_at(F.lit([NormalDist().inv_cdf(pct / 100) for pct in percents]), F.col("pct"))
+    normal_quantiles = F.lit([NormalDist().inv_cdf(pct / 100) for pct in percents])
+    normal = F.element_at(normal_quantiles, F.col("pct"))
     return join_shuffled(observed, fitted, ["model_name"]).select(
         "model_name",
         "pct",

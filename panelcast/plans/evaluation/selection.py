@@ -15,8 +15,8 @@ from panelcast.operators.forecast_log import distinct_predictions
 from panelcast.operators.joins import join_lookup, join_shuffled
 from panelcast.operators.ordering import with_overall_rank
 from panelcast.plans.evaluation.pairs import validation_pairs
+from panelcast.runtime.scratch import stage
 from panelcast.sources.retail import RetailData
-from panelcast.sources.scratch import stage
 
 
 def model_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ from panelcast.operators import target_encoding as encodings
 from panelcast.operators.dimensions import Dimension
 from panelcast.operators.group_stats import with_group_stats
 from panelcast.operators.joins import join_lookup
+from panelcast.operators.wide import WideTable
 from panelcast.sources.retail import RetailData
-from panelcast.sources.wide import WideTable
 
 
 def store_daily_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,8 @@ def target_encoding_prior_days(spark: SparkSession, folder: str) -> DataFrame:
     grid = data.sales.followed_by(data.horizon)
     sales = grid.on_all_days().join(data.sales).melt()
     sizes = grid.group_days("product_id", "store_id")
-    products, stores = encodings.prior_product_encodings(sales), encodings.prior_store_encodings(sales)
+    products = encodings.prior_product_encodings(sales)
+    stores = encodings.prior_store_encodings(sales)
     panel = grid.join_daily(products, "product_id", sizes["product_id"]).melt()
     return join_lookup(panel, stores, STORE_DAY, rows=sizes["store_id"]).select(
         *SERIES_DAY,

@@ -18,7 +18,8 @@ from panelcast.sources.retail import RetailData
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     """Date parts, period boundaries, season and holiday weeks of all history and forecast days."""
     date = F.col("date")
-    return _all_days(spark, folder).withColumns(dates.date_parts(date) | dates.calendar_periods(date))
+    features = dates.date_parts(date) | dates.calendar_periods(date)
+    return _all_days(spark, folder).withColumns(features)
 
 
 def calendar_cycles_holidays(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +87,8 @@ def interaction_features(spark: SparkSession, folder: str) -> DataFrame:
     """Price by promotion, weekend by category, weather by weekday and season by product."""
     data = RetailData(spark, folder)
     packed = data.sales.grid().per_series(data.products.attach_first)
-    panel = with_weather(packed.join(data.prices, data.promotions).melt(), data.weather, packed.days)
-    return with_interactions(panel).select(
+    panel = packed.join(data.prices, data.promotions).melt()
+    return with_interactions(with_weather(panel, data.weather, packed.days)).select(
         *SERIES_DAY, "price_x_promotion", "weekend_x_category", "weather_x_dow", "season_x_product"
     )
 

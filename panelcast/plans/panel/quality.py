@@ -13,8 +13,9 @@ from panelcast.operators.joins import join_lookup, join_shuffled, union_all
 from panelcast.operators.panel import summarise
 from panelcast.operators.quantiles import column_medians
 from panelcast.operators.submission import submission_id
+from panelcast.operators.weather import CONDITIONS
+from panelcast.operators.wide import WideTable
 from panelcast.sources.retail import SIGNAL_TABLES, RetailData
-from panelcast.sources.wide import WideTable
 
 # The rank of an estimated median is off by at most one part in this many.
 MEDIAN_ACCURACY = 10_000
@@ -27,7 +28,8 @@ def bad_cell_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = RetailData(spark, folder)
     names = filter(data.has, ("train_wide", *SIGNAL_TABLES))
-    return union_all(rejected_cells(data.wide(name).raw().melt(), name) for name in names).distinct()
+    rejects = (rejected_cells(data.wide(name).raw().melt(), name) for name in names)
+    return union_all(rejects).distinct()
 
 
 def dimension_describe(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +84,21 @@ def signal_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def weather_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text that stations reported on history days, and how many sales rows it reaches.
+
+    A text that is not `is_encoded` sets none of the weather indicators.
+    """
+    data = RetailData(spark, folder)
+    reported = data.weather.melt(data.sales.days).dropna().groupBy("store_id", "weather").count()
+    ranges = data.sales.grid().frame.groupBy("store_id").agg(F.count("*").alias("n_series"))
+    return join_shuffled(reported, ranges, ["store_id"], "inner").groupBy("weather").agg(
+        F.col("weather").isin(*CONDITIONS).alias("is_encoded"),
+        F.sum("count").alias("n_store_days"),
+        F.sum(F.col("count") * F.col("n_series")).alias("n_rows"),
+    )
+
+
 def submission_template_check(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that the submission template lacks, and those it lists without need."""
     data = RetailData(spark, folder)
@@ -105,8 +122,11 @@ def series_readiness(spark: SparkSession, folder: str) -> DataFrame:
             "last_labelled": F.date_add(start, last_present(sales)),
         }
     )
-    priced = _filled_days(data.prices, data.horizon.days).withColumnRenamed("price", "n_priced_days")
-    series = join_shuffled(join_shuffled(data.horizon.grid().frame, history, SERIES), priced, SERIES)
+    priced = data.prices.summarise(
+        lambda prices: {"n_priced_days": array_count(prices)}, data.horizon.days
+    )
+    series = join_shuffled(data.horizon.grid().frame, history, SERIES)
+    series = join_shuffled(series, priced, SERIES)
 
     for column, is_new in (("store_id", "store_is_new"), ("product_id", "product_is_new")):
         known = data.sales.frame.select(column, F.lit(False).alias(is_new)).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.keys import SERIES_DAY
+from panelcast.keys import SERIES, SERIES_DAY
 from panelcast.operators.panel import labelled
 from panelcast.operators.split import TimeSplit
 from panelcast.operators.weather import with_weather
@@ -29,6 +29,19 @@ def dimension_fanout_join(spark: SparkSession, folder: str) -> DataFrame:
     return panel.melt().select(*SERIES_DAY, "category", "region", "units_sold")
 
 
+def series_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series with the lists of its categories and regions, and the rows a join would make."""
+    data = RetailData(spark, folder)
+    series = data.stores.attach_list(data.products.attach_list(data.sales.grid().frame))
+    categories, regions = (F.greatest(F.size(name), F.lit(1)) for name in ("category", "region"))
+    return series.select(
+        *SERIES,
+        F.col("category").alias("categories"),
+        F.col("region").alias("regions"),
+        (categories * regions).alias("fanout"),
+    )
+
+
 def time_split(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled days, marked as training or, for the last 30, as validation."""
     sales = RetailData(spark, folder).sales

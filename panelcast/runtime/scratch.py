@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources import files
+from panelcast.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -19,6 +19,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
     A file whose header differs from the schema is refused rather than read by position. Quoted
     cells may hold line breaks, so files cannot be split: deliver a large table as many files.
+    Spark's parser reads the file's own line end as a line feed, also inside a quoted cell.
     """
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema=schema)

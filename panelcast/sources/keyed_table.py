@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.days import on_days
 from panelcast.operators.joins import join_lookup
-from panelcast.sources import files
+from panelcast.runtime import files
 
 COMPACT_AFTER_UPSERTS = 32
 
@@ -91,7 +91,8 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str) -> None:
         number = len(files.list_names(self._spark, self._markers))
         commit = f"{number:010d}-{uuid.uuid4().hex}-{kind}"
-        filed = rows.select(*self.columns, "_deleted", F.trunc(self._day, "MM").alias("filed_month"))
+        month = F.trunc(self._day, "MM").alias("filed_month")
+        filed = rows.select(*self.columns, "_deleted", month)
         ordered = filed.sortWithinPartitions("filed_month", self._day)
         ordered.write.partitionBy("filed_month").parquet(self._folder(commit))
         files.write_text(self._spark, files.join(self._markers, commit))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources import files, scratch
+from panelcast.runtime import files, scratch
 from panelcast.sources.csv_files import csv_writer, read_csv
 from panelcast.sources.keyed_table import KeyedTable
 

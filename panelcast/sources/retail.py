@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.keys import SERIES
 from panelcast.operators.dimensions import Dimension
-from panelcast.session import map_concurrently
-from panelcast.sources import files
+from panelcast.operators.wide import WideTable
+from panelcast.runtime import files
+from panelcast.runtime.session import map_concurrently
 from panelcast.sources.csv_files import read_csv
-from panelcast.sources.wide import WideTable
 
 
 @dataclass(frozen=True)
@@ -123,14 +124,15 @@ class RetailData:
     def wide(self, name: str) -> WideTable:
         if name not in self._wide_tables:
             layout = WIDE_LAYOUTS[name]
+            frame = self._read(name, ids=layout.ids)
             self._wide_tables[name] = WideTable(
-                self._read(name), layout.ids, layout.value, numeric=layout.numeric
+                frame, layout.ids, layout.value, numeric=layout.numeric
             )
         return self._wide_tables[name]
 
     def dimension(self, name: str) -> Dimension:
         key, label = DIMENSION_LAYOUTS[name]
-        return Dimension(self._read(name, f"{key} string, {label} string"), key, label)
+        return Dimension(self._read(name, f"{key} string, {label} string", [key]), key, label)
 
     def has(self, name: str) -> bool:
         return any(files.exists(self.spark, path) for path in self._candidates(name))
@@ -145,10 +147,12 @@ class RetailData:
     def _candidates(self, name: str) -> list[str]:
         return [files.join(self.folder, f"{name}.parquet"), csv_export_path(self.folder, name)]
 
-    def _read(self, name: str, schema: str | None = None) -> DataFrame:
+    def _read(self, name: str, schema: str | None = None, ids: Sequence[str] = ()) -> DataFrame:
         path = self.path(name)
         if path.endswith(".csv"):
-            return read_csv(self.spark, path, schema)
+            # CSV cannot tell null from empty text, and an id is never null.
+            frame = read_csv(self.spark, path, schema)
+            return frame.fillna("", [column for column in ids if column in frame.columns])
         return self.spark.read.load(path, format="parquet", schema=schema)
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from panelcast.keys import SERIES_DAY
 from panelcast.operators import reports
-from panelcast.sources import files
+from panelcast.runtime import files
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import JobOutput
+from panelcast.sources.report_tables import new_winners
 from panelcast.sources.retail import FEED_SCHEMA, RetailData
-from panelcast.sources.scratch import stage
 
 FILES_PER_BATCH_SETTING = "spark.panelcast.maxFilesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
@@ -53,9 +53,7 @@ def follow_winners(
     winners = output.keyed_table(f"{name}_winners", reports.VALID_REPORT_SCHEMA, SERIES_DAY)
 
     def merge(batch: DataFrame) -> None:
-        arrived = stage(reports.winning_reports(reports.valid_reports(batch)), "arrived")
-        touched = arrived.select(SERIES_DAY)
-        winners.upsert(reports.superseding(arrived, winners.matching(touched)))
-        update(winners, touched)
+        winners.upsert(new_winners(winners, batch))
+        update(winners, reports.valid_reports(batch).select(SERIES_DAY).distinct())
 
     consume_feed(data, output, name, merge)

@@ -14,10 +14,10 @@ from panelcast.keys import SERIES, SERIES_DAY
 from panelcast.operators import reports
 from panelcast.operators.joins import join_lookup, join_shuffled
 from panelcast.operators.sales_features import OUTLIER_DAYS, is_unusually_high
+from panelcast.runtime.scratch import stage
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import JobOutput
 from panelcast.sources.retail import RetailData
-from panelcast.sources.scratch import stage
 from panelcast.streaming.feed import consume_feed, follow_winners
 
 ALERT_SCHEMA = (
@@ -90,9 +90,10 @@ def stream_feed_quality(
     quality = output.keyed_table("feed_quality", QUALITY_SCHEMA, key, day="report_day")
 
     def count(batch: DataFrame) -> None:
-        delay = F.when(reports.problem().isNull(), F.datediff(reports.report_day(), "sale_date"))
+        day = reports.report_day()
+        delay = F.when(reports.problem().isNull(), F.datediff(day, "sale_date"))
         arrived = batch.dropna(subset="store_id").select(
-            "report_id", "store_id", reports.report_day().alias("report_day"), delay.alias("delay_days")
+            "report_id", "store_id", day.alias("report_day"), delay.alias("delay_days")
         )
         arrivals.upsert(arrived.distinct())
         counts = arrivals.matching(arrived.select(key)).groupBy(key).agg(
@@ -120,7 +121,8 @@ def _rescored(winners: KeyedTable, touched: DataFrame) -> DataFrame:
     rows = join_lookup(rows, touched.select(SERIES).distinct(), SERIES, "left_semi", rows=count)
     rows = join_lookup(rows, touched.withColumn("touched", F.lit(True)), SERIES_DAY, rows=count)
 
-    month = Window.partitionBy(*SERIES).orderBy(F.unix_date("date")).rangeBetween(1 - OUTLIER_DAYS, 0)
+    by_date = Window.partitionBy(*SERIES).orderBy(F.unix_date("date"))
+    month = by_date.rangeBetween(1 - OUTLIER_DAYS, 0)
     units = F.col("units_sold")
     scored = rows.withColumns(
         {

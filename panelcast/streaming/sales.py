@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.days import Days
-from panelcast.jobs.panels import quarantine_table
 from panelcast.keys import SERIES, SERIES_DAY, STORE_DAY
 from panelcast.operators import reports
 from panelcast.operators.group_stats import daily_stats
@@ -14,6 +13,7 @@ from panelcast.operators.joins import join_shuffled
 from panelcast.operators.weather import with_weather
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import JobOutput
+from panelcast.sources.report_tables import quarantine_table
 from panelcast.sources.retail import RetailData
 from panelcast.streaming.feed import consume_feed, follow_winners
 
