@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +60,12 @@ def comparable(score: Column | str) -> Column:
     return F.round(score, COMPARISON_DECIMALS)
 
 
+def as_doubles(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array."""
+    items = ", ".join(f"double(`{name}`)" for name in columns)
+    return F.expr(f"array({items})")
+
+
 def array_count(values: Column) -> Column:
     """The number of non-null elements."""
     return F.array_size(F.array_compact(values)).cast("bigint")

@@ -1,10 +1,10 @@
 """Features that look back along a series.
 
 A feature group is a function from a `History` to named columns. It says what it wants to know
-about earlier days, not how to get it, so one definition serves two plans:
+about earlier days, not how to get it, so one definition serves both training and scoring:
 
-* `with_series_features` evaluates groups for every day, with windows over one sort of the panel;
-* `OneDayFeatures` evaluates them for a single day, with one aggregation.
+* `with_series_features` evaluates groups for every day of a long panel, with windows over one sort;
+* `LastDayFeatures` evaluates them for the last day of packed series, with array functions.
 
 Whatever several features ask for is computed once. A series has one row per day, so a window
 partition is bounded by the calendar, and no store or product can make it hot.
@@ -16,8 +16,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
-from enum import IntEnum
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +28,17 @@ from panelcast.keys import SERIES
 BLOCK_DAYS = 10
 
 
-class _Step(IntEnum):
-    """Shared columns may use the panel's columns and those of earlier steps."""
+class _Step(Enum):
+    """A shared column may use the input's columns and those of earlier steps."""
 
-    AGGREGATE = 0
-    SHIFT = 1
-    COMBINE = 2
-    DEVIATION = 3
+    READ = auto()
+    BLOCK = auto()
+    COMBINE = auto()
+    DEVIATION = auto()
 
 
 class _Statistics(ABC):
-    """The intermediate columns that features have asked for, as SQL text by step."""
-
-    block_days: float
+    """The intermediate columns that features have asked for, as SQL text."""
 
     def __init__(self) -> None:
         self._names: dict[_Step, dict[str, str]] = {step: {} for step in _Step}
@@ -51,63 +48,93 @@ class _Statistics(ABC):
         names = self._names[step]
         return names.setdefault(sql, f"_{step.name.lower()}_{len(names)}")
 
-    def expressions(self, step: _Step) -> list[str]:
-        return [f"{sql} AS {name}" for sql, name in self._names[step].items()]
-
-    def add_to(self, frame: DataFrame, steps: Sequence[_Step]) -> DataFrame:
-        for step in steps:
-            if self._names[step]:
-                frame = frame.selectExpr("*", *self.expressions(step))
-        return frame
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        for names in filter(None, self._names.values()):
+            rows = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in names.items()))
+        return rows
 
     @abstractmethod
     def lag(self, value: str, age: int) -> str:
         """`value` as it was `age` days ago."""
 
     @abstractmethod
-    def between(self, aggregate: str, newest: int, oldest: int) -> str:
-        """An aggregate over the days from `newest` to `oldest` days ago."""
+    def blocks(self, function: str, value: str, age: int, days: int) -> list[str]:
+        """An aggregate for each part of the window of `days` that ended `age` days ago."""
 
     @abstractmethod
-    def up_to(self, aggregate: str, newest: int) -> str:
-        """An aggregate over all days that are at least `newest` days ago."""
+    def up_to(self, function: str, value: str, age: int) -> str:
+        """An aggregate over all days that are at least `age` days ago."""
 
 
-class _EveryDay(_Statistics):
-    block_days = BLOCK_DAYS
-
+class _Windows(_Statistics):
     def __init__(self, series: Sequence[str]) -> None:
         super().__init__()
         self._order = f"PARTITION BY {', '.join(series)} ORDER BY date"
 
     def lag(self, value: str, age: int) -> str:
-        return self._shift(_Step.AGGREGATE, value, age)
+        return self._shift(_Step.READ, value, age)
+
+    def blocks(self, function: str, value: str, age: int, days: int) -> list[str]:
+        length = math.ceil(days / math.ceil(days / BLOCK_DAYS))
+        parts = []
+        for start in range(0, days, length):
+            frame = f"{min(length, days - start) - 1} PRECEDING AND CURRENT ROW"
+            parts.append(self._shift(_Step.BLOCK, self._over(function, value, frame), age + start))
+        return parts
 
-    def between(self, aggregate: str, newest: int, oldest: int) -> str:
-        frame = f"ROWS {oldest - newest} PRECEDING"
-        block = self.share(_Step.AGGREGATE, f"{aggregate} OVER ({self._order} {frame})")
-        return self._shift(_Step.SHIFT, block, newest)
+    def up_to(self, function: str, value: str, age: int) -> str:
+        return self._over(function, value, f"UNBOUNDED PRECEDING AND {age} PRECEDING")
 
-    def up_to(self, aggregate: str, newest: int) -> str:
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {newest} PRECEDING"
-        return self.share(_Step.AGGREGATE, f"{aggregate} OVER ({self._order} {frame})")
+    def _over(self, function: str, value: str, frame: str) -> str:
+        call = f"last({value}) IGNORE NULLS" if function == "last" else f"{function}({value})"
+        return self.share(_Step.READ, f"{call} OVER ({self._order} ROWS BETWEEN {frame})")
 
     def _shift(self, step: _Step, value: str, age: int) -> str:
         return self.share(step, f"lag({value}, {age}) OVER ({self._order})") if age else value
 
 
-class _OneDay(_Statistics):
-    block_days = math.inf
+class _Arrays(_Statistics):
+    def __init__(self, target: str) -> None:
+        super().__init__()
+        self._target = target
 
     def lag(self, value: str, age: int) -> str:
-        return self.between(f"max({value})", age, age)
-
-    def between(self, aggregate: str, newest: int, oldest: int) -> str:
-        ages = f"_age >= {newest} AND _age <= {oldest}"
-        return self.share(_Step.AGGREGATE, f"{aggregate} FILTER (WHERE {ages})")
-
-    def up_to(self, aggregate: str, newest: int) -> str:
-        return self.share(_Step.AGGREGATE, f"{aggregate} FILTER (WHERE _age >= {newest})")
+        if value == self._target:
+            return self.share(_Step.READ, f"try_element_at({value}, {-1 - age})")
+        return self.blocks("last", value, age, 1)[0]
+
+    def blocks(self, function: str, value: str, age: int, days: int) -> list[str]:
+        skipped = f"greatest(size({self._target}) - {age + days}, 0)"
+        return [self._reduce(function, self._present(value, skipped, age))]
+
+    def up_to(self, function: str, value: str, age: int) -> str:
+        return self._reduce(function, self._present(value, "0", age))
+
+    def _present(self, value: str, skipped: str, age: int) -> str:
+        """The non-null values after the first `skipped` days and before the last `age` days."""
+        values = target = self._target
+        if value != target:
+            dates = f"sequence(date_sub(date, size({target}) - 1), date)"
+            values = f"zip_with({target}, {dates}, ({target}, date) -> {value})"
+        length = f"greatest(size({target}) - {skipped} - {age}, 0)"
+        return self.share(_Step.READ, f"array_compact(slice({values}, {skipped} + 1, {length}))")
+
+    def _reduce(self, function: str, values: str) -> str:
+        n = f"nullif(size({values}), 0)"
+        total = f"aggregate({values}, double(NULL), (total, x) -> coalesce(total + x, x))"
+        squares = f"aggregate({values}, 0D, (total, x) -> total + pow(x - mean, 2))"
+        squares = f"transform(array({total} / {n}), mean -> {squares})[0]"
+        reductions = {
+            "collect_list": values,
+            "count": f"size({values})",
+            "sum": total,
+            "avg": f"{total} / {n}",
+            "max": f"array_max({values})",
+            "last": f"try_element_at({values}, -1)",
+            "var_pop": f"{squares} / {n}",
+            "stddev_samp": f"sqrt(try_divide({squares}, {n} - 1))",
+        }
+        return self.share(_Step.BLOCK, reductions[function])
 
 
 @dataclass(frozen=True)
@@ -143,12 +170,11 @@ class History:
 
     def latest(self) -> Column:
         """The most recent non-null value, however old."""
-        newest = f"max_by({self.value}, if({self.value} IS NULL, NULL, date))"
-        return F.expr(self._statistics.up_to(newest, self.delay))
+        return self.so_far("last")
 
     def so_far(self, function: str) -> Column:
-        """A SQL aggregate function over all days from the start of the series."""
-        return F.expr(self._statistics.up_to(f"{function}({self.value})", self.delay))
+        """The count, sum, avg, max or stddev_samp of all days from the start of the series."""
+        return F.expr(self._statistics.up_to(function, self.value, self.delay))
 
     def count(self, days: int) -> Column:
         return F.expr(self._count(days))
@@ -196,14 +222,7 @@ class History:
         return self._statistics.share(_Step.COMBINE, sql)
 
     def _blocks(self, function: str, days: int) -> list[str]:
-        """`function` over each of the equal blocks that make up a window."""
-        block_count = max(math.ceil(days / self._statistics.block_days), 1)
-        length = math.ceil(days / block_count)
-        end = self.delay + days
-        return [
-            self._statistics.between(f"{function}({self.value})", age, min(age + length, end) - 1)
-            for age in range(self.delay, end, length)
-        ]
+        return self._statistics.blocks(function, self.value, self.delay, days)
 
 
 FeatureGroup = Callable[[History], dict[str, Column]]
@@ -224,28 +243,21 @@ def with_series_features(
 
     Melted wide tables have that form; `panelcast.operators.panel.densify` gives it to others.
     """
-    statistics = _EveryDay(series)
+    statistics = _Windows(series)
     features = _features(History(statistics, target), groups)
-    return statistics.add_to(panel, list(_Step)).select(*panel.columns, *features)
+    return statistics.add_to(panel).select(*panel.columns, *features)
 
 
-class OneDayFeatures:
-    """The groups' features for a single day, for callers that advance one day at a time."""
+class LastDayFeatures:
+    """The groups' features for one day per series. Build it once and apply it day after day."""
 
-    def __init__(
-        self, *groups: FeatureGroup, target: str = "units_sold", series: Sequence[str] = SERIES
-    ) -> None:
-        self._series = list(series)
-        self._statistics = _OneDay()
+    def __init__(self, *groups: FeatureGroup, target: str = "units_sold") -> None:
+        self._statistics = _Arrays(target)
         self._features = _features(History(self._statistics, target), groups)
-        self._aggregates = [F.expr(sql) for sql in self._statistics.expressions(_Step.AGGREGATE)]
-
-    def on(self, day: date, panel: DataFrame) -> DataFrame:
-        """One row per series that has rows up to `day`. The panel may have gaps."""
-        past = panel.where(F.col("date") <= day).withColumn("_age", F.datediff(F.lit(day), "date"))
-        known = past.groupBy(self._series).agg(*self._aggregates).withColumn("date", F.lit(day))
-        shared = self._statistics.add_to(known, [_Step.COMBINE, _Step.DEVIATION])
-        return shared.select(*self._series, "date", *self._features)
+
+    def add_to(self, series: DataFrame) -> DataFrame:
+        """Add them to rows whose target is an array of daily values that ends on their `date`."""
+        return self._statistics.add_to(series).select(*series.columns, *self._features)
 
 
 def _features(history: History, groups: Sequence[FeatureGroup]) -> list[Column]:

@@ -14,18 +14,24 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# These settings only affect speed. Every job gives the same result in any other session.
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Split a hot join key even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles longer methods, and wide feature projections would produce them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The full feature table alone needs about as many generated classes as Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These affect speed alone, never a result.
+SPEED_DEFAULTS = {
+    # The JVM never compiles longer methods, and wide feature projections would produce them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a hot join key even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(
     app_name: str = "panelcast",
@@ -33,10 +39,18 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session suited to the library; `settings` override the defaults."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    if master is not None:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
+    spark = (builder if master is None else builder.master(master)).getOrCreate()
+    apply_speed_defaults(spark)
+    return spark
+
+
+def apply_speed_defaults(spark: SparkSession) -> None:
+    """Set those of `SPEED_DEFAULTS` that the session's owner has not set."""
+    for name, value in SPEED_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def map_concurrently(

@@ -12,7 +12,7 @@ from panelcast.keys import SERIES
 from panelcast.operators.dimensions import Dimension
 from panelcast.operators.wide import WideTable
 from panelcast.runtime import files
-from panelcast.runtime.session import map_concurrently
+from panelcast.runtime.session import apply_speed_defaults, map_concurrently
 from panelcast.sources.csv_files import read_csv
 
 
@@ -51,9 +51,13 @@ SUBMISSION_SCHEMA = "id string, units_sold double"
 
 
 class RetailData:
-    """Opens tables on first use, from `<name>.parquet` or else from their CSV export."""
+    """Opens tables on first use, from `<name>.parquet` or else from their CSV export.
+
+    Every query starts here, so this is also where the session gets the library's speed defaults.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        apply_speed_defaults(spark)
         self.spark = spark
         self.folder = folder
         self._wide_tables: dict[str, WideTable] = {}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import statistics
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import sales_features, signal_features
-from panelcast.operators.lookback import OneDayFeatures, with_series_features
+from panelcast.operators.lookback import LastDayFeatures, with_series_features
 from panelcast.plans.features.table import LAGGED_GROUPS, LEAK_FREE_GROUPS, SAME_DAY_GROUPS
 from tests.support import as_pandas, assert_same_rows, column
 
@@ -54,11 +55,13 @@ def test_a_huge_spike_leaves_no_trace_once_out_of_the_window(spark):
 
 
 @pytest.mark.parametrize("day", [date(2023, 1, 22), date(2024, 3, 2)])
-def test_one_day_equals_that_day_of_every_day(chain, day):
-    groups, sales = (*LAGGED_GROUPS, *SAME_DAY_GROUPS), chain.sales.melt()
-    every_day = with_series_features(sales, *groups).drop("units_sold")
+def test_arrays_and_windows_give_the_same_features(chain, day):
+    groups = (*LAGGED_GROUPS, *SAME_DAY_GROUPS, sales_features.prior_stats)
+    packed = chain.sales.pack(replace(chain.sales.days, last=day)).frame
+    from_arrays = LastDayFeatures(*groups).add_to(packed.withColumn("date", F.lit(day)))
 
-    assert_same_rows(OneDayFeatures(*groups).on(day, sales), every_day.where(F.col("date") == day))
+    from_windows = with_series_features(chain.sales.melt(), *groups).where(F.col("date") == day)
+    assert_same_rows(from_arrays.drop("units_sold"), from_windows.drop("units_sold"))
 
 
 def test_leak_free_features_ignore_the_day_itself_and_later_days(spark):
