@@ -20,7 +20,8 @@ def histogram(rows: DataFrame, group: str, value: str, bins: int = BINS) -> Data
     )
 
     low, width = F.col("low"), F.col("high") - F.col("low")
-    place = F.least(F.floor(bins * (F.col("value") - low) / width), F.lit(bins - 1)).cast("int")
+    scaled = F.try_divide(bins * (F.col("value") - low), width)
+    place = F.least(F.floor(scaled), F.lit(bins - 1)).cast("int")
     counts = join_lookup(values, ranges, [group]).groupBy(group, "low", "high", place.alias("bin"))
     filled = counts.count().groupBy(group, "low", "high").agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts")

@@ -17,6 +17,8 @@ from panelcast.sources.retail import FEED_SCHEMA, RetailData
 
 FILES_PER_BATCH_SETTING = "spark.panelcast.maxFilesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
+# By default Spark skips a file that is a week older than the newest, as a late copy may well be.
+MAX_FILE_AGE = "3650d"
 
 
 def consume_feed(
@@ -28,7 +30,9 @@ def consume_feed(
         # The file source takes a folder or a pattern, but not a single file.
         path = files.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
     batch_files = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-    feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", batch_files)
+    feed = spark.readStream.schema(FEED_SCHEMA).options(
+        maxFilesPerTrigger=batch_files, maxFileAge=MAX_FILE_AGE
+    )
     query = (
         feed.parquet(path)
         .writeStream.foreachBatch(lambda batch, _: handle(batch))
