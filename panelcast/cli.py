@@ -7,7 +7,8 @@ import logging
 from collections.abc import Sequence
 
 from panelcast import catalog
-from panelcast.runtime.session import build_session
+from panelcast.runtime import files
+from panelcast.runtime.session import build_session, size_shuffles
 from panelcast.sources.outputs import JobOutput
 
 
@@ -22,6 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
     spark, task = build_session(f"panelcast {options.name}", options.master), tasks[options.name]
+    size_shuffles(spark, files.size(spark, options.input))
     if catalog.writes_own_output(task):
         result, result_format = task(spark, options.input, options.output), options.format
     else:

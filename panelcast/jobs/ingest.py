@@ -46,9 +46,8 @@ def ingest_wide_tables(
     rejected = quarantine.groupBy("source", "date").agg(F.count("*").alias("n_rejected"))
     account = join_shuffled(union_all(counts), rejected, ["source", "date"]).fillna(0, "n_rejected")
     n_blank = (F.col("n_cells") - F.col("n_values") - F.col("n_rejected")).alias("n_blank")
-    return account.select(
-        "source", "date", "n_cells", "n_values", n_blank, "n_rejected", "value_sum"
-    )
+    columns = ["source", "date", "n_cells", "n_values", n_blank, "n_rejected", "value_sum"]
+    return output.write_table(account.select(columns), "cell_account")
 
 
 def ingest_dimensions(

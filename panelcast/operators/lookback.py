@@ -48,10 +48,12 @@ class _Statistics(ABC):
         names = self._names[step]
         return names.setdefault(sql, f"_{step.name.lower()}_{len(names)}")
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
+    def evaluate(self, rows: DataFrame, features: dict[str, Column]) -> DataFrame:
+        """Add or replace features that are made of the shared columns."""
+        kept = [name for name in rows.columns if name not in features]
         for names in filter(None, self._names.values()):
             rows = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in names.items()))
-        return rows
+        return rows.select(*kept, *features.values())
 
     @abstractmethod
     def lag(self, value: str, age: int) -> str:
@@ -245,7 +247,7 @@ def with_series_features(
     """
     statistics = _Windows(series)
     features = _features(History(statistics, target), groups)
-    return statistics.add_to(panel).select(*panel.columns, *features)
+    return statistics.evaluate(panel, features)
 
 
 class LastDayFeatures:
@@ -257,11 +259,11 @@ class LastDayFeatures:
 
     def add_to(self, series: DataFrame) -> DataFrame:
         """Add them to rows whose target is an array of daily values that ends on their `date`."""
-        return self._statistics.add_to(series).select(*series.columns, *self._features)
+        return self._statistics.evaluate(series, self._features)
 
 
-def _features(history: History, groups: Sequence[FeatureGroup]) -> list[Column]:
-    return [column.alias(name) for group in groups for name, column in group(history).items()]
+def _features(history: History, groups: Sequence[FeatureGroup]) -> dict[str, Column]:
+    return {name: column.alias(name) for group in groups for name, column in group(history).items()}
 
 
 def _sum_of(terms: Iterable[str]) -> str:

@@ -42,23 +42,26 @@ class PackedPanel:
             frame = join_shuffled(frame, table.pack(self.days).frame, table.ids)
         return replace(self, frame=frame, daily=(*self.daily, *(table.value for table in tables)))
 
-    def join_daily(self, lookup: DataFrame, key: str, rows: int) -> PackedPanel:
+    def join_daily(self, lookup: DataFrame, key: str, key_count: int) -> PackedPanel:
         """Add the columns of a long `lookup` that has a row per `key` for each of the panel's days.
 
         The lookup is packed as well, so the join moves a row per series instead of one per series
-        and day. `rows` bounds the size of the lookup; see `group_days`.
+        and day. `key_count` bounds the number of its keys.
         """
         names = [name for name in lookup.columns if name not in (key, "date")]
-        by_date = F.sort_array(F.collect_list(F.struct("date", *names))).alias("days")
-        packed = lookup.groupBy(key).agg(by_date).select(key, *(f"days.{name}" for name in names))
-        frame = join_lookup(self.frame, packed, [key], rows=rows)
+        by_date = F.sort_array(F.collect_list(F.struct("date", *names)))
+        aligned = F.when(F.count("*") == len(self.days), by_date).otherwise(
+            F.raise_error(f"the lookup needs a row per {key} for each of {len(self.days)} days")
+        )
+        packed = lookup.groupBy(key).agg(aligned.alias("days"))
+        arrays = packed.select(key, *(f"days.{name}" for name in names))
+        frame = join_lookup(self.frame, arrays, [key], rows=key_count * len(self.days))
         return replace(self, frame=frame, daily=(*self.daily, *names))
 
-    def group_days(self, *groups: str) -> dict[str, int]:
-        """For each per-series column, a bound on its (value, date) pairs. No array is read."""
-        values = self.frame.select(*groups).unpivot([], list(groups), "group", "value").distinct()
-        counts = dict(values.groupBy("group").count().collect())
-        return {group: counts.get(group, 0) * len(self.days) for group in groups}
+    def distinct_counts(self, *columns: str) -> dict[str, int]:
+        """How many different values each of some per-series columns has. No array is read."""
+        values = self.frame.unpivot([], list(columns), "column", "value").distinct()
+        return dict.fromkeys(columns, 0) | dict(values.groupBy("column").count().collect())
 
     def on_all_days(self) -> PackedPanel:
         """The same series, none of them restricted to a part of the days."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.days import Days
@@ -31,6 +31,10 @@ class TimeSplit:
         training_days = max((validation.first - sales.days.first).days, 1)
         return cls(validation.preceding(training_days), validation)
 
+    def apply(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The training rows and the validation rows."""
+        return rows.where(self.training.covers()), rows.where(self.validation.covers())
+
     def name(self) -> Column:
         """The split that a row's date falls in."""
         return F.when(F.col("date") < self.validation.first, TRAINING).otherwise(VALIDATION)

@@ -9,6 +9,7 @@ from panelcast.operators import target_encoding as encodings
 from panelcast.operators.dimensions import Dimension
 from panelcast.operators.group_stats import with_group_stats
 from panelcast.operators.joins import join_lookup
+from panelcast.operators.packed import PackedPanel
 from panelcast.operators.wide import WideTable
 from panelcast.sources.retail import RetailData
 
@@ -35,10 +36,10 @@ def region_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 def target_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Running mean sales of each row's product, store, product weekday and product month."""
     packed = RetailData(spark, folder).sales.pack()
-    sales, sizes = packed.melt(), packed.group_days("product_id", "store_id")
-    panel = packed.join_daily(encodings.product_encodings(sales), "product_id", sizes["product_id"])
+    sales = packed.melt()
+    products = encodings.product_encodings(sales)
     stores = encodings.store_encodings(sales)
-    return join_lookup(panel.melt(), stores, STORE_DAY, rows=sizes["store_id"]).select(
+    return _encoded(packed, products, stores).select(
         *SERIES_DAY,
         "units_sold",
         "product_mean_sales",
@@ -54,11 +55,9 @@ def target_encoding_prior_days(spark: SparkSession, folder: str) -> DataFrame:
     data = RetailData(spark, folder)
     grid = data.sales.followed_by(data.horizon)
     sales = grid.on_all_days().join(data.sales).melt()
-    sizes = grid.group_days("product_id", "store_id")
     products = encodings.prior_product_encodings(sales)
     stores = encodings.prior_store_encodings(sales)
-    panel = grid.join_daily(products, "product_id", sizes["product_id"]).melt()
-    return join_lookup(panel, stores, STORE_DAY, rows=sizes["store_id"]).select(
+    return _encoded(grid, products, stores).select(
         *SERIES_DAY,
         "prior_product_mean",
         "prior_store_mean",
@@ -67,6 +66,12 @@ def target_encoding_prior_days(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _encoded(panel: PackedPanel, products: DataFrame, stores: DataFrame) -> DataFrame:
+    counts = panel.distinct_counts("product_id", "store_id")
+    rows = panel.join_daily(products, "product_id", counts["product_id"]).melt()
+    return join_lookup(rows, stores, STORE_DAY, rows=counts["store_id"] * len(panel.days))
+
+
 def _label_stats(sales: WideTable, dimension: Dimension) -> DataFrame:
     panel = sales.pack().per_series(dimension.attach_first).melt()
     return with_group_stats(panel, {dimension.label: dimension.label_count() * len(sales.days)})

@@ -13,6 +13,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITION_BYTES = 16 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,9 +50,21 @@ def build_session(
 
 def apply_speed_defaults(spark: SparkSession) -> None:
     """Set those of `SPEED_DEFAULTS` that the session's owner has not set."""
-    for name, value in SPEED_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_where_unset(spark, SPEED_DEFAULTS)
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose shuffle partitions for an input of this size, unless the session's owner has.
+
+    Packed series grow some fortyfold when they are melted and sorted, so partitions are aimed well
+    below Spark's usual size. Adaptive execution merges those that turn out smaller still.
+    """
+    wanted = min(input_bytes // SHUFFLE_PARTITION_BYTES, MAX_SHUFFLE_PARTITIONS)
+    sizes = {
+        "spark.sql.shuffle.partitions": str(max(wanted, spark.sparkContext.defaultParallelism)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),
+    }
+    _set_where_unset(spark, sizes)
 
 
 def map_concurrently(
@@ -60,3 +74,9 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -98,16 +98,19 @@ def stopped_before_commit_to(table_name: str):
 
 
 @contextmanager
-def settings(spark: SparkSession, overrides: dict[str, str]):
-    """Session settings that hold inside the block."""
-    before = {name: spark.conf.get(name, None) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
+def settings(spark: SparkSession, overrides: dict[str, str | None]):
+    """Session settings that hold inside the block; None unsets one."""
+
+    def apply(values):
+        for name, value in values.items():
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+    before = {name: spark.conf.get(name, None) for name in overrides}
+    apply(overrides)
+    try:
+        yield
+    finally:
+        apply(before)

@@ -50,6 +50,14 @@ def test_forecast_days_must_follow_the_history(spark):
         table.followed_by(table)
 
 
+def test_a_daily_lookup_with_a_gap_is_refused_rather_than_misaligned(chain):
+    packed = chain.sales.pack(Days.ending(LAST_LABELLED, 3))
+    lookup = packed.melt().groupBy("product_id", "date").count().where("day(date) <> 3")
+
+    with pytest.raises(Exception, match="for each of 3 days"):
+        packed.join_daily(lookup, "product_id", key_count=10).melt().collect()
+
+
 def test_empty_trailing_columns_do_not_move_the_split(chain):
     split = TimeSplit.of(chain.sales)
 
