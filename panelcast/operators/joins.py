@@ -2,7 +2,7 @@
 
 Spark estimates an array as one element and an explode as adding no rows, so it takes a packed or
 melted table for a hundredth of its size and would broadcast gigabytes. No join in the library is
-left to that estimate. Hot keys in shuffled joins are split by adaptive execution.
+left to that estimate.
 """
 
 from __future__ import annotations
@@ -16,14 +16,28 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS_SETTING = "spark.panelcast.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+_ANY_PARTITION_COUNT = 2**31 - 1
+
 
 def join_shuffled(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join two tables that both grow with the data. Sides partitioned by `on` stay in place."""
+    """Join two large tables with few rows per key. Sides partitioned by `on` stay in place."""
     return _join(left, right.hint("merge"), on, how)
 
 
+def join_skewed(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a large lookup to facts in which one key may hold a great share of the rows.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle, and a lookup that was just aggregated by the key needs none. A coalesce that merges
+    nothing makes Spark forget that partitioning, at the price of shuffling the lookup once more.
+    """
+    return join_shuffled(facts, lookup.coalesce(_ANY_PARTITION_COUNT), on, how)
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -32,14 +46,14 @@ def join_lookup(
     *,
     rows: int | None = None,
 ) -> DataFrame:
-    """Broadcast `lookup` if it is small enough, else shuffle both sides.
+    """Broadcast `lookup` if it is small enough, else fall back on `join_skewed`.
 
     `rows` is an upper bound on the lookup's rows. Without one, they are counted now.
     """
     limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     if (lookup.count() if rows is None else rows) <= limit:
         return _join(facts, F.broadcast(lookup), on, how)
-    return join_shuffled(facts, lookup, on, how)
+    return join_skewed(facts, lookup, on, how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

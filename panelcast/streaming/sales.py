@@ -9,7 +9,7 @@ from panelcast.days import Days
 from panelcast.keys import SERIES, SERIES_DAY, STORE_DAY
 from panelcast.operators import reports
 from panelcast.operators.group_stats import daily_stats
-from panelcast.operators.joins import join_shuffled
+from panelcast.operators.joins import join_shuffled, join_skewed
 from panelcast.operators.weather import with_weather
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import JobOutput
@@ -92,7 +92,7 @@ def _reported_days(valid: DataFrame, data: RetailData) -> Days:
 
 def _enriched(rows: DataFrame, data: RetailData, days: Days) -> DataFrame:
     for signal in (data.prices, data.promotions):
-        joined = join_shuffled(rows, signal.pack(days).frame, SERIES)
+        joined = join_skewed(rows, signal.pack(days).frame, SERIES)
         rows = joined.withColumn(signal.value, F.get(signal.value, days.position()))
     rows = with_weather(rows, data.weather, days)
     return data.stores.attach_first(data.products.attach_first(rows))
