@@ -9,6 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+GREGORIAN_START = date(1582, 10, 15)
+
 
 @dataclass(frozen=True)
 class Days:
@@ -25,6 +27,12 @@ class Days:
     def ending(cls, last: date, length: int) -> Days:
         return cls(last - timedelta(length - 1), last)
 
+    @classmethod
+    def around(cls, day: date, reach: int) -> Days:
+        """The days up to `reach` before and after `day`, as far as the calendar goes."""
+        before, after = min(reach, (day - date.min).days), min(reach, (date.max - day).days)
+        return cls(day - timedelta(before), day + timedelta(after))
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
@@ -49,5 +57,8 @@ class Days:
 
 def on_days(column: str, days: Collection[date]) -> Column:
     """Whether a date is one of `days`. Unlike `isin`, this is quick to build for hundreds."""
+    if any(day < GREGORIAN_START for day in days):
+        # Spark would hand such dates to the scan in the Julian calendar, which lacks ten of them.
+        column = f"date_add({column}, 0)"
     literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
     return F.expr(f"{column} IN ({literals})" if days else "false")

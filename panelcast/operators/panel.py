@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def densify(panel: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     return join_shuffled(calendar, panel, [*series, "date"])
 
 
+def rows_per_day(rows: DataFrame, day: str = "date") -> dict[date, int]:
+    """The dates that occur, with their row counts. The calendar bounds the size of the result."""
+    return dict(rows.groupBy(day).count().collect())
+
+
 def require_unique(rows: DataFrame, key: Sequence[str] = SERIES_DAY) -> None:
     """Raise if two rows share a key."""
     if repeated := rows.groupBy(*key).count().where(F.col("count") > 1).first():

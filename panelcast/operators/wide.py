@@ -36,7 +36,9 @@ def parquet_header(day: date) -> str:
 
 
 class WideTable:
-    """One measure, called `value`, for every id and day. Rows with equal ids are copies.
+    """One measure, called `value`, for every id and day.
+
+    Ids are never null, and rows with equal ids are copies.
 
     Methods that take `days` read only the columns of those days, all of them by default. A day
     without a column reads as empty, so tables with different spans line up.
@@ -48,7 +50,9 @@ class WideTable:
         headers = frame.columns
         if missing := [name for name in ids if name not in headers]:
             raise LayoutError(f"the {value} table lacks its id columns {missing}")
-        self.frame = frame
+        # Joins add this filter to some branches of a plan. Stated for all, it keeps them alike, so
+        # Spark scans and shuffles the table once however often the plan uses it.
+        self.frame = frame.where(" AND ".join(f"`{name}` IS NOT NULL" for name in ids))
         self.ids = list(ids)
         self.value = value
         self.numeric = numeric

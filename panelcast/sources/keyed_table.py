@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.days import on_days
 from panelcast.operators.joins import join_lookup
+from panelcast.operators.panel import rows_per_day
 from panelcast.runtime import files
 
 COMPACT_AFTER_UPSERTS = 32
@@ -62,12 +63,9 @@ class KeyedTable:
         if not self.exists():
             return self.read()
         probe = probe.distinct()
-        rows_per_day = dict(probe.groupBy(self._day).count().collect())
-        stored = self.read(rows_per_day.keys())
-        found = join_lookup(
-            stored, probe, probe.columns, "left_semi", rows=sum(rows_per_day.values())
-        )
-        return found.select(self.columns)
+        per_day = rows_per_day(probe, self._day)
+        stored = self.read(per_day.keys())
+        return join_lookup(stored, probe, probe.columns, "left_semi", rows=sum(per_day.values()))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

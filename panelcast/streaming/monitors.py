@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.days import on_days
+from panelcast.days import Days, on_days
 from panelcast.functions import metrics
 from panelcast.functions.numeric import damped_ratio, is_finite
 from panelcast.keys import SERIES, SERIES_DAY
 from panelcast.operators import reports
 from panelcast.operators.joins import join_lookup, join_shuffled
+from panelcast.operators.panel import rows_per_day
 from panelcast.operators.sales_features import OUTLIER_DAYS, is_unusually_high
 from panelcast.runtime.scratch import stage
 from panelcast.sources.keyed_table import KeyedTable
@@ -69,10 +68,11 @@ def stream_forecast_error(
     errors = output.keyed_table("forecast_errors", DAILY_ERROR_SCHEMA, ["model_name", "date"])
 
     def update(winners: KeyedTable, touched: DataFrame) -> None:
-        days = _distinct_days(touched)
+        days = rows_per_day(touched)
         log = data.forecast_log.where(on_days("date", days) & is_finite(F.col("prediction")))
-        predictions = join_lookup(log, touched, SERIES_DAY, "left_semi").distinct()
-        pairs.upsert(join_shuffled(predictions, winners.matching(touched), SERIES_DAY, "inner"))
+        wanted = join_lookup(log, touched, SERIES_DAY, "left_semi", rows=sum(days.values()))
+        actuals = winners.matching(touched)
+        pairs.upsert(join_shuffled(wanted.distinct(), actuals, SERIES_DAY, "inner"))
         figures = metrics.pair_count(), metrics.mae(), metrics.rmse(), metrics.bias()
         errors.upsert(pairs.read(days).groupBy("model_name", "date").agg(*figures))
 
@@ -108,16 +108,11 @@ def stream_feed_quality(
     return quality.read()
 
 
-def _distinct_days(rows: DataFrame) -> set[date]:
-    return {row.date for row in rows.select("date").distinct().collect()}
-
-
 def _rescored(winners: KeyedTable, touched: DataFrame) -> DataFrame:
     """The score and direction, if any, of each winner that has a touched day in its window."""
-    reach = F.sequence(F.date_sub("date", OUTLIER_DAYS - 1), F.date_add("date", OUTLIER_DAYS - 1))
-    nearby = touched.select("date").distinct().select(F.explode(reach).alias("date"))
-    count = touched.count()
-    rows = winners.read(_distinct_days(nearby))
+    per_day = rows_per_day(touched)
+    count = sum(per_day.values())
+    rows = winners.read({near for day in per_day for near in Days.around(day, OUTLIER_DAYS - 1)})
     rows = join_lookup(rows, touched.select(SERIES).distinct(), SERIES, "left_semi", rows=count)
     rows = join_lookup(rows, touched.withColumn("touched", F.lit(True)), SERIES_DAY, rows=count)
 

@@ -87,6 +87,16 @@ def test_a_late_arrival_of_an_older_or_invalid_report_does_not_win(spark, inbox)
     assert quarantined.select("report_id", "problem").collect() == [(9, "no number")]
 
 
+@pytest.mark.parametrize("stream", [sales.stream_store_daily_stats, monitors.stream_outlier_alerts])
+def test_dates_at_the_ends_of_the_calendar(spark, inbox, stream):
+    ends = pa.array([date.min, date(1582, 10, 10), date.max])
+    inbox.deliver(reports((1, 1, 5), (2, 1, 6), (3, 1, 7)).set_column(3, "sale_date", ends))
+
+    table = stream(spark, inbox.folder, inbox.output)
+
+    assert_same_rows(table, expected_rows(inbox.folder, stream.__name__))
+
+
 def test_a_late_report_on_an_earlier_day_withdraws_an_alert(spark, inbox):
     inbox.deliver(reports(*((day, day, 10) for day in range(1, 12)), (12, 12, 90)))
     alerts = monitors.stream_outlier_alerts(spark, inbox.folder, inbox.output)
