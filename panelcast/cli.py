@@ -22,8 +22,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    spark, task = build_session(f"panelcast {options.name}", options.master), tasks[options.name]
+    memory = {"spark.driver.memory": options.memory}
+    spark = build_session(f"panelcast {options.name}", options.master, memory)
     size_shuffles(spark, files.size(spark, options.input))
+
+    task = tasks[options.name]
     if catalog.writes_own_output(task):
         result, result_format = task(spark, options.input, options.output), options.format
     else:
@@ -50,4 +53,5 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
         "writes only its own outputs",
     )
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    run.add_argument("--memory", default="4g", help="JVM heap, unless spark-submit starts the JVM")
     return parser

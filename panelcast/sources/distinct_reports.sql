@@ -1,4 +1,4 @@
--- Each report of the feed once, typed and judged.
+-- Each report of the feed once, typed and checked.
 SELECT
     *,
     store_id IS NOT NULL AND product_id IS NOT NULL AND date IS NOT NULL
