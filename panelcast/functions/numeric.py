@@ -55,6 +55,11 @@ def non_negative(value: Column) -> Column:
     return F.when(value <= 0, 0.0).otherwise(value)
 
 
+def clamp(mean: Column, lowest: Column, highest: Column) -> Column:
+    """Keep a mean between the extremes of its values; rounding can push it just past them."""
+    return F.least(F.greatest(mean, lowest), highest)
+
+
 def comparable(score: Column | str) -> Column:
     """A score rounded for ranking or for testing against a threshold."""
     return F.round(score, COMPARISON_DECIMALS)

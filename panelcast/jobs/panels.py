@@ -36,6 +36,8 @@ def sales_history_upsert(
 
     The first run stores the history. Every run then writes only the days whose winning report is
     newer than what is stored, in one atomic step, so the same feed can be applied again safely.
+    A row's `action` says what its report did to the sales stored before it: inserted, updated or
+    unchanged. Invalid reports are quarantined.
     """
     data, output = RetailData(spark, folder), JobOutput(spark, output_folder)
     history = output.keyed_table("sales_history", HISTORY_SCHEMA, SERIES_DAY)

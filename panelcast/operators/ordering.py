@@ -7,35 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import join_shuffled
+from panelcast.operators.joins import join_lookup
 from panelcast.runtime.scratch import stage
 
 TOP_K_FAN_IN = 64
 
 
 def with_positions(
-    values: DataFrame, group: Sequence[str], value: str = "value", weight: str = "count"
+    values: DataFrame, group: Sequence[str], wanted: Column | None = None
 ) -> DataFrame:
-    """Place each distinct `value` of a group in rising order, counting it `weight` times.
+    """Place each distinct `value` of a group in rising order, taking it `count` times.
 
-    Adds `position`, the weight of all smaller values, and `group_size`, the group's whole weight.
-    The values are cut into ranges that are ranked in parallel, and only each range's total meets
-    the others. The ranges are written out first: their bounds come from a sample, and both uses
-    must see the same ones.
+    Adds `position`, the count of all smaller values, and `group_size`. The values are cut into
+    ranges that are ranked in parallel, and only each range's total meets the others. The ranges are
+    written out first: their bounds come from a sample, and both uses must see the same ones.
+
+    `wanted` keeps only rows that cover certain positions. It is tried on whole ranges first, so
+    those without such a position are neither shuffled nor sorted.
     """
-    ranged = values.repartitionByRange(*group, value).withColumn("_range", F.spark_partition_id())
+    wanted = F.lit(True) if wanted is None else wanted
+    ranged = values.repartitionByRange(*group, "value").withColumn("_range", F.spark_partition_id())
     ranged = stage(ranged, "ranges")
     in_range = [*group, "_range"]
 
-    totals = ranged.groupBy(in_range).agg(F.sum(weight).alias(weight))
-    offsets = totals.select(
-        *in_range,
-        _weight_before(weight, group, "_range").alias("_offset"),
-        F.sum(weight).over(Window.partitionBy(*group)).alias("group_size"),
+    ranges = ranged.groupBy(in_range).agg(F.sum("count").alias("count")).withColumns(
+        {
+            "position": _count_before(group, "_range"),
+            "group_size": F.sum("count").over(Window.partitionBy(*group)),
+        }
     )
-    position = F.col("_offset") + _weight_before(weight, in_range, value)
-    placed = join_shuffled(ranged, offsets, in_range).withColumn("position", position)
-    return placed.drop("_range", "_offset")
+    starts = ranges.where(wanted).select(*in_range, "group_size", F.col("position").alias("_start"))
+    position = F.col("_start") + _count_before(in_range, "value")
+    placed = join_lookup(ranged, starts, in_range, "inner").withColumn("position", position)
+    return placed.where(wanted).drop("_range", "_start")
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -56,6 +60,6 @@ def with_overall_rank(summary: DataFrame, *order: Column | str) -> DataFrame:
     return summary.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def _weight_before(weight: str, group: Sequence[str], order: str) -> Column:
+def _count_before(group: Sequence[str], order: str) -> Column:
     earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    return F.coalesce(F.sum("count").over(earlier), F.lit(0))
