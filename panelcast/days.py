@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -47,6 +48,12 @@ class Days:
         """This span and the `length` days before it."""
         return Days(self.first - timedelta(length), self.last)
 
+    def split(self, count: int) -> list[Days]:
+        """This span cut into at most `count` spans of about equal length."""
+        length = math.ceil(len(self) / count)
+        starts = list(self)[::length]
+        return [Days(start, min(start + timedelta(length - 1), self.last)) for start in starts]
+
     def covers(self, column: str = "date") -> Column:
         return F.col(column).between(self.first, self.last)
 

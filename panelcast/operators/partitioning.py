@@ -14,13 +14,33 @@ from pyspark.sql import DataFrame
 
 # A table that a single task could take whole, so no key in it can be too hot.
 SMALL_TABLE_BYTES = 256 * 1024 * 1024
+MIN_BYTES_PER_COLUMN_SCAN = 1024 * 1024
+MAX_COLUMN_SCANS = 8
 
 
 def is_small_table(table: DataFrame) -> bool:
     """Whether the files of a table, as opened by a reader, are known to be small."""
-    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= SMALL_TABLE_BYTES
+    return _file_bytes(table) <= SMALL_TABLE_BYTES
+
+
+def column_scan_count(table: DataFrame) -> int:
+    """Over how many scans to share out the columns of a wide table.
+
+    A small Parquet file is often one row group, which a single task would have to decode alone.
+    """
+    if not is_small_table(table):
+        return 1
+    file_count = sum(path.endswith(".parquet") for path in table.inputFiles())
+    if file_count == 0:
+        return 1
+    worthwhile = _file_bytes(table) // MIN_BYTES_PER_COLUMN_SCAN
+    return max(min(worthwhile, MAX_COLUMN_SCANS) // file_count, 1)
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by `keys` into one partition per core, a number adaptive execution keeps."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def _file_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from panelcast.days import Days
 from panelcast.functions.numeric import parse_numbers
+from panelcast.operators.joins import union_all
 from panelcast.operators.packed import FIRST_DAY, LAST_DAY, PackedPanel
-from panelcast.operators.partitioning import is_small_table, spread
+from panelcast.operators.partitioning import column_scan_count, is_small_table, spread
 
 # A day heads its column as 2024-02-29 in CSV files and as d_2024_02_29 in Parquet tables.
 DAY_HEADER = re.compile(r"\d{4}-\d\d-\d\d|d_\d{4}_\d\d_\d\d", re.ASCII)
@@ -74,7 +76,7 @@ class WideTable:
         self, summary: Callable[[Column], dict[str, Column]], days: Days | None = None
     ) -> DataFrame:
         """One row per id, with the columns that `summary` makes of the array of its values."""
-        rows = self._spread(self.frame.select(*self.ids, self.cells(days).alias("_values")))
+        rows = self._with_values(days or self.days)
         if self.numeric:
             rows = rows.withColumn("_values", parse_numbers(F.col("_values")))
         return rows.withColumns(summary(F.col("_values"))).drop("_values").dropDuplicates(self.ids)
@@ -108,6 +110,19 @@ class WideTable:
         )
         return PackedPanel(frame, self.ids, Days(self.days.first, later.days.last))
 
+    def _with_values(self, days: Days) -> DataFrame:
+        """The ids and their cells as `_values`, put together from one or several scans."""
+        share = min(len(days) / len(self.days), 1)
+        parts = days.split(math.ceil(share * column_scan_count(self.frame)))
+        if len(parts) == 1:
+            return self._spread(self.frame.select(*self.ids, self.cells(days).alias("_values")))
+        scans = union_all(
+            self.frame.select(*self.ids, F.lit(n).alias("part"), self.cells(part).alias("cells"))
+            for n, part in enumerate(parts)
+        )
+        pieces = (F.expr(f"first(cells) FILTER (WHERE part = {n})") for n in range(len(parts)))
+        return self._spread(scans).groupBy(self.ids).agg(F.concat(*pieces).alias("_values"))
+
     def _spans(self) -> DataFrame:
         first, last = F.lit(self.days.first), F.lit(self.days.last)
         return self.frame.select(*self.ids, first.alias(FIRST_DAY), last.alias(LAST_DAY))

@@ -8,12 +8,13 @@ import pytest
 
 from panelcast.days import Days
 from panelcast.keys import SERIES
+from panelcast.operators import partitioning
 from panelcast.operators.dimensions import Dimension
 from panelcast.operators.panel import densify, require_unique
 from panelcast.operators.split import TimeSplit, latest_labelled_date
 from panelcast.operators.wide import LayoutError, WideTable
 from tests.chain import HISTORY, LAST_LABELLED
-from tests.support import column
+from tests.support import assert_same_rows, column, expected_rows, physical_plan
 
 
 def wide(spark, headers, *rows):
@@ -29,6 +30,15 @@ def test_columns_in_any_order_and_with_gaps_melt_to_consecutive_days(spark):
     assert column(melted, "units_sold") == [1, None, 3]
 
 
+def test_columns_read_by_several_scans_are_put_together_in_order(chain, monkeypatch):
+    monkeypatch.setattr(partitioning, "MIN_BYTES_PER_COLUMN_SCAN", 1)
+    panel = chain.sales.pack().join(chain.prices).melt()
+
+    assert physical_plan(panel).count("FileScan") == 2 * partitioning.MAX_COLUMN_SCANS
+    expected = expected_rows(chain.folder, "elasticity_features")
+    assert_same_rows(panel, expected.select(panel.columns))
+
+
 @pytest.mark.parametrize(
     "headers",
     [
