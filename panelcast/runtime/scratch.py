@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from panelcast.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints, which Spark is set up to use on return.
@@ -35,13 +38,25 @@ def new_folder(spark: SparkSession, label: str, *, keep: bool = False) -> str:
 
 def stage(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once and return it as a table, for results that are read several times."""
-    spark = frame.sparkSession
-    path = files.join(new_folder(spark, label), "rows")
-    frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, new_folder(frame.sparkSession, label), partition_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Stage]:
+    """A `stage` function whose tables are removed as soon as the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark), label) as folder:
+        yield lambda frame, name: _write_and_read(
+            frame, files.make_unique_folder(spark, folder, name, keep=True), ()
+        )
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like `stage`, where the partitions and the order of their rows must be preserved."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _write_and_read(frame: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    path = files.join(folder, "rows")
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -50,7 +50,7 @@ def build_session(
 
 def apply_speed_defaults(spark: SparkSession) -> None:
     """Set those of `SPEED_DEFAULTS` that the session's owner has not set."""
-    _set_where_unset(spark, SPEED_DEFAULTS)
+    set_where_unset(spark, SPEED_DEFAULTS)
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
@@ -64,7 +64,7 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         "spark.sql.shuffle.partitions": str(max(wanted, spark.sparkContext.defaultParallelism)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),
     }
-    _set_where_unset(spark, sizes)
+    set_where_unset(spark, sizes)
 
 
 def map_concurrently(
@@ -76,7 +76,8 @@ def map_concurrently(
         return [future.result() for future in running]
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those settings that the session's owner has left open."""
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
