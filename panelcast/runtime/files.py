@@ -18,6 +18,12 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
