@@ -14,15 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import search
+from panelcast.llm.dedup import passages
+from panelcast.llm.dedup.near_copies import near_copy_groups
+from panelcast.llm.privacy.patterns import KINDS
+from panelcast.llm.privacy.sanitise import with_sensitive_spans
+from panelcast.llm.quality.classifier import QualityModel, fit_quality_model
+from panelcast.llm.quality.language_model import score_texts
 from panelcast.llm.quality.rules import judge_by_host
 from panelcast.llm.support.arrays import binary_array, offsets_of
 from panelcast.llm.support.documents import whole_text
 from panelcast.llm.tokens import byte_bpe, packing
 from panelcast.llm.tokens.tokenizer import with_token_counts
+from panelcast.operators.joins import join_lookup
 from panelcast.runtime import files
 
 TOKEN_LIMIT = 512
 END_OF_DOCUMENT = 0
+MIN_QUALITY_SCORE = 0.7
 
 
 def packed_pieces(
@@ -54,6 +62,33 @@ def byte_bpe_round_trip(
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log probability under a context tree and a unigram model; a tenth is held out."""
+    scores = score_texts(read_table(spark, folder, "documents"), training=_fold(10) != 0)
+    return scores.select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 75% in five-word shingles."""
+    return near_copy_groups(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each text repeats 100 earlier bytes, with a digest of what remains."""
+    marked = passages.with_repeated_spans(read_table(spark, folder, "documents"))
+    return marked.select(
+        "doc_id",
+        _byte_count(),
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) as n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(passages.kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
@@ -67,6 +102,23 @@ def token_counts(
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's probability of being good, and the verdict at 0.7; a quarter is held out."""
+    scored = quality_model(spark, folder).with_scores(read_table(spark, folder, "documents"))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out_of_quality().alias("held_out"), "score", predicted)
+
+
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """Trusts the documents that `labels` marks as good, and takes all documents as unlabelled.
+
+    Held-out documents are on neither side.
+    """
+    training = read_table(spark, folder, "documents").where(~_held_out_of_quality())
+    good = read_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
+    return fit_quality_model(join_lookup(training, good, ["doc_id"], "left_semi"), training)
+
+
 def host_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's rule counts and verdict, with its `source` as the host."""
     judged = judge_by_host(read_table(spark, folder, "documents"), F.col("source"))
@@ -83,6 +135,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each text by kind, and all spans that sanitising would mask."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return with_sensitive_spans(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(spelled(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
@@ -91,6 +161,14 @@ def _tokenizer_path(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _held_out_of_quality() -> Column:
+    return _fold(4) == 2
+
+
 def _byte_count() -> Column:
     return F.octet_length(whole_text()).cast("long").alias("n_bytes")
 

@@ -27,18 +27,10 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return rows.groupBy(key).agg(F.min_by(F.struct("*"), order).alias("row")).select("row.*")
 
 
-def with_text(documents: DataFrame, text: Column) -> DataFrame:
-    """Replace `text` where the new one is not null, and bring any `n_chars` up to date there."""
-    changes = {"text": F.coalesce(text, F.col("text"))}
-    if "n_chars" in documents.columns:
-        length = F.length(text).cast(documents.schema["n_chars"].dataType)
-        changes["n_chars"] = F.coalesce(length, F.col("n_chars"))
-    return documents.withColumns(changes)
-
-
-def unused_name(rows: DataFrame, wanted: str) -> str:
-    """A name for a working column that none of the frame's own has."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
+def with_text(rows: DataFrame, text: Column) -> DataFrame:
+    """Unpack the documents in `row`; where `text` is not null, it replaces theirs and sets `n_chars`."""
+    fields = rows.schema["row"].dataType
+    row = F.col("row").withField("text", F.coalesce(text, F.col("row.text")))
+    if "n_chars" in fields.names:
+        row = row.withField("n_chars", F.coalesce(F.length(text), F.col("row.n_chars")))
+    return rows.select(row.alias("row")).select("row.*")
