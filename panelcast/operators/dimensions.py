@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import join_lookup
+from panelcast.operators.joins import join_lookup, weighted_row_count
 
 
 @dataclass(frozen=True)
@@ -24,8 +24,8 @@ class Dimension:
     label: str
 
     @cached_property
-    def row_count(self) -> int:
-        return self.frame.count()
+    def _weighted_row_count(self) -> int:
+        return weighted_row_count(self.frame)
 
     def label_count(self) -> int:
         return self.frame.select(self.label).distinct().count()
@@ -52,6 +52,10 @@ class Dimension:
         joined = self._join(facts, lists, "left")
         return joined.withColumn(self.label, F.coalesce(self.label, F.array()))
 
+    def attach_row_count(self, facts: DataFrame, name: str) -> DataFrame:
+        """Add how many rows the id has here, repeated and unlabelled ones included; null for none."""
+        return self._join(facts, self.frame.groupBy(self.key).agg(F.count("*").alias(name)), "left")
+
     def attach_only(self, facts: DataFrame) -> DataFrame:
         """Add the id's label, and refuse a dimension in which any id has several."""
         if ambiguous := self.per_id().where("is_ambiguous").select(self.key).first():
@@ -67,4 +71,4 @@ class Dimension:
         return self._join(facts, self.frame.dropna(subset=self.label).distinct(), "inner")
 
     def _join(self, facts: DataFrame, labels: DataFrame, how: str) -> DataFrame:
-        return join_lookup(facts, labels, [self.key], how, rows=self.row_count)
+        return join_lookup(facts, labels, [self.key], how, rows=self._weighted_row_count)

@@ -18,6 +18,7 @@ def histogram(rows: DataFrame, group: str, value: str, bins: int = BINS) -> Data
     ranges = values.groupBy(group).agg(
         (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
     )
+    ranges = stage(ranges, "histogram-ranges")
 
     low, width = F.col("low"), F.col("high") - F.col("low")
     scaled = F.try_divide(bins * (F.col("value") - low), width)

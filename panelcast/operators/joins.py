@@ -12,9 +12,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 BROADCAST_ROWS_SETTING = "spark.panelcast.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
+# A row with more text or nested data than this counts as several.
+BYTES_PER_ROW = 64
 
 _ANY_PARTITION_COUNT = 2**31 - 1
 
@@ -48,14 +51,26 @@ def join_lookup(
 ) -> DataFrame:
     """Broadcast `lookup` if it is small enough, else fall back on `join_skewed`.
 
-    `rows` is an upper bound on the lookup's rows. Without one, they are counted now.
+    `rows` is an upper bound on the lookup's rows. Without one, its `weighted_row_count` is taken
+    now, so a lookup that is costly to compute should be staged.
     """
     limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if (lookup.count() if rows is None else rows) <= limit:
+    if (weighted_row_count(lookup) if rows is None else rows) <= limit:
         return _join(facts, F.broadcast(lookup), on, how)
     return join_skewed(facts, lookup, on, how)
 
 
+def weighted_row_count(rows: DataFrame) -> int:
+    """The number of rows, or more if they are wide, so that a limit on it also bounds the bytes."""
+    sizes = [
+        F.coalesce(F.octet_length(rows[index].cast("string")).cast("bigint"), F.lit(0))
+        for index, field in enumerate(rows.schema)
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+    ]
+    count, size = rows.agg(F.count("*"), F.sum(sum(sizes, F.lit(0)))).first()
+    return max(count, (size or 0) // BYTES_PER_ROW)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)

@@ -37,6 +37,7 @@ def with_positions(
         }
     )
     starts = ranges.where(wanted).select(*in_range, "group_size", F.col("position").alias("_start"))
+    starts = stage(starts, "range-starts")
     position = F.col("_start") + _count_before(in_range, "value")
     placed = join_lookup(ranged, starts, in_range, "inner").withColumn("position", position)
     return placed.where(wanted).drop("_range", "_start")

@@ -66,7 +66,7 @@ def series_champion_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     offers = distinct_predictions(data.forecast_log, data.horizon.days)
     offers = join_shuffled(offers, on_series, [*SERIES, "model_name"])
-    offers = join_lookup(offers, overall, ["model_name"]).fillna(math.inf)
+    offers = join_lookup(offers, stage(overall, "model-records"), ["model_name"]).fillna(math.inf)
     best = F.min(F.struct("series_mae", "overall_mae", "model_name", "prediction")).alias("best")
     champions = offers.groupBy(SERIES_DAY).agg(best)
     return join_shuffled(data.horizon.grid().melt(), champions, SERIES_DAY).select(
