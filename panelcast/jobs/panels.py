@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.keys import SERIES_DAY
+from panelcast.keys import SERIES, SERIES_DAY
 from panelcast.operators import reports
 from panelcast.operators.panel import require_unique
-from panelcast.plans.panel.shapes import merged_panel
+from panelcast.plans.panel.shapes import labelled_series, merged_panel
 from panelcast.sources.outputs import JobOutput
 from panelcast.sources.report_tables import new_winners, quarantine_table
 from panelcast.sources.retail import RetailData
 
-HISTORY_SCHEMA = f"{reports.VALID_REPORT_SCHEMA}, action string"
+HISTORY_SCHEMA = f"{reports.VALID_REPORT_SCHEMA}, in_history boolean, history_units double"
 
 
 def merged_panel_build(
@@ -21,8 +21,12 @@ def merged_panel_build(
 ) -> DataFrame:
     """Save history and forecast days with all inputs attached, partitioned by `is_test`."""
     output = JobOutput(spark, output_folder)
-    panel = merged_panel(RetailData(spark, folder))
-    require_unique(panel)
+    data = RetailData(spark, folder)
+    # Melting gives each series a day once, so it is enough to check the rows that are melted.
+    require_unique(labelled_series(data).frame, SERIES)
+    if data.has("weather_wide"):
+        require_unique(data.weather.pack().frame, ["store_id"])
+    panel = merged_panel(data)
     stored = output.write_table(panel, "panel", partition_by=["is_test"])
     rows = dict(stored.groupBy("is_test").count().collect())
     output.report("panel_rows", {"history": rows.get(False, 0), "forecast": rows.get(True, 0)})
@@ -36,8 +40,8 @@ def sales_history_upsert(
 
     The first run stores the history. Every run then writes only the days whose winning report is
     newer than what is stored, in one atomic step, so the same feed can be applied again safely.
-    A row's `action` says what its report did to the sales stored before it: inserted, updated or
-    unchanged. Invalid reports are quarantined.
+    A row's `action` compares it with the original history, however many runs have changed it since:
+    inserted, updated or unchanged. Invalid reports are quarantined.
     """
     data, output = RetailData(spark, folder), JobOutput(spark, output_folder)
     history = output.keyed_table("sales_history", HISTORY_SCHEMA, SERIES_DAY)
@@ -45,15 +49,18 @@ def sales_history_upsert(
         unreported = {
             "report_id": F.lit(None).cast("bigint"),
             "reported_at": F.lit(None).cast("timestamp_ntz"),
-            "action": F.lit("unchanged"),
+            "in_history": F.lit(True),
+            "history_units": F.col("units_sold"),
         }
         history.replace(data.sales.melt().withColumns(unreported))
     quarantine_table(output).upsert(reports.invalid_reports(data.feed))
 
+    original = {name: F.col("stored")[name] for name in ("in_history", "history_units")}
+    history.upsert(new_winners(history, reports.valid_reports(data.feed)).withColumns(original))
+
     action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("units_sold") == F.col("stored.units_sold"), "unchanged")
+        F.when(F.col("in_history").isNull(), "inserted")
+        .when(F.col("units_sold").eqNullSafe(F.col("history_units")), "unchanged")
         .otherwise("updated")
     )
-    history.upsert(new_winners(history, data.feed).withColumn("action", action))
-    return history.read().drop("reported_at")
+    return history.read().select(*SERIES_DAY, "units_sold", "report_id", action.alias("action"))

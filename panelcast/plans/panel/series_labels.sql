@@ -3,8 +3,8 @@ SELECT
     product_id,
     list_sort(list_distinct(list(category))) AS categories,
     list_sort(list_distinct(list(region))) AS regions,
-    (greatest(len(categories), 1) * greatest(len(regions), 1))::INT AS fanout
-FROM train_wide
+    count(*) AS fanout
+FROM (SELECT DISTINCT store_id, product_id FROM train_wide)
 LEFT JOIN products USING (product_id)
 LEFT JOIN stores USING (store_id)
 GROUP BY store_id, product_id

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.keys import SERIES, SERIES_DAY
+from panelcast.operators.packed import PackedPanel
 from panelcast.operators.panel import labelled
 from panelcast.operators.split import TimeSplit
 from panelcast.operators.weather import with_weather
@@ -33,12 +34,15 @@ def series_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each series with the lists of its categories and regions, and the rows a join would make."""
     data = RetailData(spark, folder)
     series = data.stores.attach_list(data.products.attach_list(data.sales.grid().frame))
-    categories, regions = (F.greatest(F.size(name), F.lit(1)) for name in ("category", "region"))
+    fanout = F.lit(1)
+    for dimension in (data.products, data.stores):
+        series = dimension.attach_row_count(series, f"{dimension.label}_rows")
+        fanout *= F.coalesce(f"{dimension.label}_rows", F.lit(1))
     return series.select(
         *SERIES,
         F.col("category").alias("categories"),
         F.col("region").alias("regions"),
-        (categories * regions).alias("fanout"),
+        fanout.alias("fanout"),
     )
 
 
@@ -48,11 +52,16 @@ def time_split(spark: SparkSession, folder: str) -> DataFrame:
     return labelled(sales.melt()).withColumn("split", TimeSplit.of(sales).name())
 
 
+def labelled_series(data: RetailData) -> PackedPanel:
+    """The series of the history and of the forecast days, with their category and region."""
+    grid = data.sales.followed_by(data.horizon)
+    return grid.per_series(*(dimension.attach_first for dimension in data.dimensions))
+
+
 def merged_panel(data: RetailData) -> DataFrame:
     """History and forecast days in one long table, with every input that the folder holds."""
-    grid = data.sales.followed_by(data.horizon)
-    packed = grid.per_series(*(dimension.attach_first for dimension in data.dimensions))
-    panel = packed.join(data.sales, *data.signals).melt()
+    grid = labelled_series(data)
+    panel = grid.join(data.sales, *data.signals).melt()
     daily = [table.value for table in (data.sales, *data.signals)]
     if data.has("weather_wide"):
         panel = with_weather(panel, data.weather, grid.days)

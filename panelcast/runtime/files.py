@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +46,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     write_bytes(spark, path, text.encode())
 
@@ -71,15 +78,18 @@ def make_unique_folder(spark: SparkSession, parent: str, label: str, *, keep: bo
     return path
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Make a folder that did not exist before, and remove it when the block ends."""
-    path = make_unique_folder(spark, parent, label, keep=True)
-    try:
-        yield path
-    finally:
-        file_system, location = _resolve(spark, path)
-        file_system.delete(location, True)
+class OwnFolder:
+    """A folder that is made here, and is therefore safe to remove again."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = _resolve(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
 
 
 def _resolve(spark: SparkSession, path: str):

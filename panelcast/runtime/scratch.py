@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -44,10 +45,13 @@ def stage(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Dat
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Stage]:
     """A `stage` function whose tables are removed as soon as the block ends."""
-    with files.temporary_folder(spark, shared_folder(spark), label) as folder:
+    folder = files.OwnFolder(spark, files.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}"))
+    try:
         yield lambda frame, name: _write_and_read(
-            frame, files.make_unique_folder(spark, folder, name, keep=True), ()
+            frame, files.make_unique_folder(spark, folder.path, name, keep=True), ()
         )
+    finally:
+        folder.remove()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.days import on_days
+from panelcast.keys import SERIES
 from panelcast.operators.joins import join_lookup
-from panelcast.operators.panel import rows_per_day
 from panelcast.runtime import files
 
-COMPACT_AFTER_UPSERTS = 32
+BUCKETS_SETTING = "spark.panelcast.tableBuckets"
+CORES_PER_BUCKET = 8
+MAX_LAYERS = 8
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# For each partition, the commits that wrote to it with their row counts, oldest first.
+Layers = dict[int, list[tuple[str, int]]]
 
 
 class KeyedTable:
     """A table with one row per key and a single writer.
 
-    A write puts its rows in a new folder and then creates an empty marker file. Readers see only
-    marked folders, so a stop in mid-write leaves the table as it was. An upsert writes just the
-    changed rows, which `read` lays over the last full snapshot; now and then a new snapshot is
-    written. Nothing is ever deleted: `obsolete_folders` lists what a retention job may remove.
+    Rows are filed by the month of `day` and a hash bucket of their series, both of which must be
+    fixed for a key. An upsert adds a layer with just its rows to the partitions that it touches, and
+    a partition with too many layers is merged on its own. Lookups open only partitions that can match.
 
-    Rows are filed under the month of the column `day`, which must be fixed for a key, so that
-    reading a few days does not scan the table.
+    A write fills a new folder and then creates an empty marker file, so a stop in mid-write leaves
+    the table as it was. The writer removes a folder of its own one commit after it is superseded.
+    It never removes those of earlier runs: `obsolete_folders` lists them for a retention job.
     """
 
     def __init__(
@@ -39,77 +42,128 @@ class KeyedTable:
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._spark = spark
-        self._schema = f"{schema}, _deleted boolean, commit string, filed_month date"
+        self._schema = f"{schema}, _deleted boolean, commit string, part bigint"
         self._day = day
+        self._bucket_by = [name for name in SERIES if name in self.columns] or self.key[:1]
         self._data = files.join(path, "data")
         self._markers = files.join(path, "commits")
+        self._own_folders: dict[str, files.OwnFolder] = {}
 
     def exists(self) -> bool:
-        return bool(self._live_commits())
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The current rows, of the given days only if any are given."""
-        commits = self._live_commits()
-        rows = self._scan(commits[:1], days)
-        if len(commits) > 1:
-            changes = self._scan(commits[1:], days)
-            newest = F.max_by(F.struct(*changes.columns), "commit").alias("row")
-            untouched = join_lookup(rows, changes.select(self.key), self.key, "left_anti")
-            rows = untouched.unionByName(changes.groupBy(self.key).agg(newest).select("row.*"))
-        return rows.where(~F.col("_deleted")).select(self.columns)
+        return bool(files.list_names(self._spark, self._markers))
+
+    def read(
+        self, days: Collection[date] | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows, of the given days and buckets only if any are given."""
+        bucket_count, layers = self._manifest()
+        if buckets is not None:
+            layers = {part: held for part, held in layers.items() if part % bucket_count in buckets}
+        if days is None:
+            return self._merged(layers)
+        months = {12 * day.year + day.month for day in days}
+        layers = {part: held for part, held in layers.items() if part // bucket_count in months}
+        return self._merged(layers).where(on_days(self._day, days))
 
     def matching(self, probe: DataFrame) -> DataFrame:
-        """The current rows that equal a row of `probe` in all its columns, `day` among them."""
-        if not self.exists():
+        """The current rows that equal a row of `probe` in all its columns."""
+        bucket_count, layers = self._manifest()
+        if not layers:
             return self.read()
         probe = probe.distinct()
-        per_day = rows_per_day(probe, self._day)
-        stored = self.read(per_day.keys())
-        return join_lookup(stored, probe, probe.columns, "left_semi", rows=sum(per_day.values()))
+        reach = [F.count("*").alias("rows")]
+        if self._day in probe.columns:
+            reach.append(F.collect_set(self._day).alias("days"))
+        if set(self._bucket_by) <= set(probe.columns):
+            reach.append(F.collect_set(self._bucket(bucket_count)).alias("buckets"))
+        found = probe.agg(*reach).first().asDict()
+        stored = self.read(found.get("days"), found.get("buckets"))
+        return join_lookup(stored, probe, probe.columns, "left_semi", rows=found["rows"])
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows.withColumn("_deleted", F.lit(False)), _SNAPSHOT)
+        self._commit(rows.withColumn("_deleted", F.lit(False)), replaced=self._manifest()[1])
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove the rows `deleted`. No key may come twice."""
         changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if deleted is not None:
             changes = changes.union(deleted.select(*self.columns, F.lit(True)))
-        self._commit(changes, _CHANGES if self.exists() else _SNAPSHOT)
-        if len(self._live_commits()) > COMPACT_AFTER_UPSERTS:
-            self.replace(self.read())
+        layers = self._commit(changes)
+        if crowded := {part: held for part, held in layers.items() if len(held) > MAX_LAYERS}:
+            self._commit(self._merged(crowded).withColumn("_deleted", F.lit(False)), crowded)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes."""
-        live = {self._folder(commit) for commit in self._live_commits()}
-        names = files.list_names(self._spark, self._data)
-        return sorted({files.join(self._data, name) for name in names} - live)
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        number = len(files.list_names(self._spark, self._markers))
-        commit = f"{number:010d}-{uuid.uuid4().hex}-{kind}"
-        month = F.trunc(self._day, "MM").alias("filed_month")
-        filed = rows.select(*self.columns, "_deleted", month)
-        ordered = filed.sortWithinPartitions("filed_month", self._day)
-        ordered.write.partitionBy("filed_month").parquet(self._folder(commit))
+        live = {*_commits(self._manifest()[1]), *files.list_names(self._spark, self._markers)[-1:]}
+        present = (files.join(self._data, name) for name in files.list_names(self._spark, self._data))
+        return sorted(set(present) - set(map(self._folder, live)))
+
+    def _commit(self, rows: DataFrame, replaced: Collection[int] = ()) -> Layers:
+        """Lay rows over their partitions, after emptying those that are `replaced`."""
+        bucket_count, before = self._manifest()
+        earlier = files.list_names(self._spark, self._markers)
+        commit = f"{len(earlier):010d}-{uuid.uuid4().hex}"
+        folder = files.OwnFolder(self._spark, self._folder(commit))
+
+        month = F.coalesce(12 * F.year(self._day) + F.month(self._day), F.lit(0)).cast("bigint")
+        part = (month * bucket_count + self._bucket(bucket_count)).alias("part")
+        filed = rows.select(*self.columns, "_deleted", part).hint("rebalance", "part")
+        ordered = filed.sortWithinPartitions("part", self._day)
+        ordered.write.partitionBy("part").parquet(folder.path, mode="append")
+
+        layers = {part: held for part, held in before.items() if part not in replaced}
+        for part, count in self._scan([folder.path]).groupBy("part").count().collect():
+            layers[part] = [*layers.get(part, []), (commit, count)]
+        if layers == before:
+            folder.remove()
+            return layers
+        manifest = json.dumps({"buckets": bucket_count, "layers": list(layers.items())})
+        files.write_text(self._spark, files.join(folder.path, "_manifest.json"), manifest)
         files.write_text(self._spark, files.join(self._markers, commit))
 
-    def _live_commits(self) -> list[str]:
-        """The last snapshot and the changes after it, oldest first."""
+        for superseded in self._own_folders.keys() - {*_commits(before), *earlier[-1:]}:
+            self._own_folders.pop(superseded).remove()
+        self._own_folders[commit] = folder
+        return layers
+
+    def _manifest(self) -> tuple[int, Layers]:
+        """The number of buckets, which the first write fixes, and the current layers."""
         commits = files.list_names(self._spark, self._markers)
-        snapshots = [index for index, name in enumerate(commits) if name.endswith(_SNAPSHOT)]
-        return commits[max(snapshots, default=0) :]
+        if not commits:
+            suited = max(self._spark.sparkContext.defaultParallelism // CORES_PER_BUCKET, 1)
+            return int(self._spark.conf.get(BUCKETS_SETTING, str(suited))), {}
+        path = files.join(self._folder(commits[-1]), "_manifest.json")
+        manifest = json.loads(files.read_text(self._spark, path))
+        return manifest["buckets"], dict(manifest["layers"])
+
+    def _merged(self, layers: Layers) -> DataFrame:
+        oldest, later, changed = [], [], 0
+        for part, held in layers.items():
+            paths = [files.join(self._folder(commit), f"part={part}") for commit, _ in held]
+            oldest.append(paths[0])
+            later += paths[1:]
+            changed += sum(count for _, count in held[1:])
+        rows = self._scan(oldest)
+        if later:
+            changes = self._scan(later)
+            newest = F.max_by(F.struct(*changes.columns), "commit").alias("row")
+            kept = join_lookup(rows, changes.select(self.key), self.key, "left_anti", rows=changed)
+            rows = kept.unionByName(changes.groupBy(self.key).agg(newest).select("row.*"))
+        return rows.where(~F.col("_deleted")).select(self.columns)
+
+    def _bucket(self, bucket_count: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(bucket_count))
 
     def _folder(self, commit: str) -> str:
         return files.join(self._data, f"commit={commit}")
 
-    def _scan(self, commits: Sequence[str], days: Collection[date] | None) -> DataFrame:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema)
-        if not commits:
+        if not paths:
             return reader.parquet().limit(0)
-        rows = reader.option("basePath", self._data).parquet(*map(self._folder, commits))
-        if days is None:
-            return rows
-        months = {day.replace(day=1) for day in days}
-        return rows.where(on_days("filed_month", months) & on_days(self._day, days))
+        return reader.option("basePath", self._data).parquet(*paths)
+
+
+def _commits(layers: Layers) -> set[str]:
+    return {commit for held in layers.values() for commit, _ in held}

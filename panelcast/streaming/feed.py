@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from panelcast.keys import SERIES_DAY
 from panelcast.operators import reports
 from panelcast.runtime import files
+from panelcast.runtime.scratch import Stage, workspace
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import JobOutput
 from panelcast.sources.report_tables import new_winners
@@ -18,24 +19,32 @@ from panelcast.sources.retail import FEED_SCHEMA, RetailData
 FILES_PER_BATCH_SETTING = "spark.panelcast.maxFilesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 # By default Spark skips a file that is a week older than the newest, as a late copy may well be.
-MAX_FILE_AGE = "3650d"
+ANY_FILE_AGE = f"{2**62}ms"
 
 
 def consume_feed(
-    data: RetailData, output: JobOutput, name: str, handle: Callable[[DataFrame], None]
+    data: RetailData, output: JobOutput, name: str, handle: Callable[[DataFrame, Stage], None]
 ) -> None:
-    """Pass `handle` the reports that have arrived since the last run of the stream `name`."""
+    """Pass `handle` the reports that have arrived since the last run of the stream `name`.
+
+    It also gets a function that stages what it reads several times, until the batch is done.
+    """
     spark, path = data.spark, data.path("sales_feed")
+
+    def process(batch: DataFrame, _: int) -> None:
+        with workspace(spark, "batch") as keep:
+            handle(batch, keep)
+
     if not files.is_folder(spark, path):
         # The file source takes a folder or a pattern, but not a single file.
         path = files.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
     batch_files = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     feed = spark.readStream.schema(FEED_SCHEMA).options(
-        maxFilesPerTrigger=batch_files, maxFileAge=MAX_FILE_AGE
+        maxFilesPerTrigger=batch_files, maxFileAge=ANY_FILE_AGE
     )
     query = (
         feed.parquet(path)
-        .writeStream.foreachBatch(lambda batch, _: handle(batch))
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", files.join(output.path("progress"), name))
         .trigger(availableNow=True)
         .start()
@@ -47,7 +56,7 @@ def follow_winners(
     data: RetailData,
     output: JobOutput,
     name: str,
-    update: Callable[[KeyedTable, DataFrame], None],
+    update: Callable[[KeyedTable, DataFrame, Stage], None],
 ) -> None:
     """Keep a table of the winning reports, and call `update` with it after each batch.
 
@@ -56,8 +65,9 @@ def follow_winners(
     """
     winners = output.keyed_table(f"{name}_winners", reports.VALID_REPORT_SCHEMA, SERIES_DAY)
 
-    def merge(batch: DataFrame) -> None:
-        winners.upsert(new_winners(winners, batch))
-        update(winners, reports.valid_reports(batch).select(SERIES_DAY).distinct())
+    def merge(batch: DataFrame, keep: Stage) -> None:
+        valid = keep(reports.valid_reports(batch), "valid")
+        winners.upsert(new_winners(winners, valid))
+        update(winners, valid.select(SERIES_DAY).distinct(), keep)
 
     consume_feed(data, output, name, merge)

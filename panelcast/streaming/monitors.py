@@ -13,7 +13,7 @@ from panelcast.operators import reports
 from panelcast.operators.joins import join_lookup, join_shuffled
 from panelcast.operators.panel import rows_per_day
 from panelcast.operators.sales_features import OUTLIER_DAYS, is_unusually_high
-from panelcast.runtime.scratch import stage
+from panelcast.runtime.scratch import Stage
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import JobOutput
 from panelcast.sources.retail import RetailData
@@ -45,8 +45,8 @@ def stream_outlier_alerts(
     data, output = RetailData(spark, folder), JobOutput(spark, output_folder)
     alerts = output.keyed_table("outlier_alerts", ALERT_SCHEMA, SERIES_DAY)
 
-    def update(winners: KeyedTable, touched: DataFrame) -> None:
-        scores = stage(_rescored(winners, touched), "outlier-scores")
+    def update(winners: KeyedTable, touched: DataFrame, keep: Stage) -> None:
+        scores = keep(_rescored(winners, touched), "outlier-scores")
         is_alert = F.col("direction").isNotNull()
         undone = alerts.matching(scores.where(~is_alert).select(SERIES_DAY))
         alerts.upsert(scores.where(is_alert), deleted=undone)
@@ -67,7 +67,7 @@ def stream_forecast_error(
     pairs = output.keyed_table("forecast_pairs", RESIDUAL_SCHEMA, ["model_name", *SERIES_DAY])
     errors = output.keyed_table("forecast_errors", DAILY_ERROR_SCHEMA, ["model_name", "date"])
 
-    def update(winners: KeyedTable, touched: DataFrame) -> None:
+    def update(winners: KeyedTable, touched: DataFrame, _: Stage) -> None:
         days = rows_per_day(touched)
         log = data.forecast_log.where(on_days("date", days) & is_finite(F.col("prediction")))
         wanted = join_lookup(log, touched, SERIES_DAY, "left_semi", rows=sum(days.values()))
@@ -89,13 +89,14 @@ def stream_feed_quality(
     arrivals = output.keyed_table("arrivals", ARRIVAL_SCHEMA, ["report_id"], day="report_day")
     quality = output.keyed_table("feed_quality", QUALITY_SCHEMA, key, day="report_day")
 
-    def count(batch: DataFrame) -> None:
+    def count(batch: DataFrame, keep: Stage) -> None:
         day = reports.report_day()
         delay = F.when(reports.problem().isNull(), F.datediff(day, "sale_date"))
         arrived = batch.dropna(subset="store_id").select(
             "report_id", "store_id", day.alias("report_day"), delay.alias("delay_days")
         )
-        arrivals.upsert(arrived.distinct())
+        arrived = keep(arrived.distinct(), "arrived")
+        arrivals.upsert(arrived)
         counts = arrivals.matching(arrived.select(key)).groupBy(key).agg(
             F.count("*").alias("n_reports"),
             F.count_if(F.col("delay_days").isNull()).alias("n_invalid"),

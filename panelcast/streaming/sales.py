@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.days import Days
 from panelcast.keys import SERIES, SERIES_DAY, STORE_DAY
 from panelcast.operators import reports
 from panelcast.operators.group_stats import daily_stats
-from panelcast.operators.joins import join_shuffled, join_skewed
+from panelcast.operators.joins import join_lookup, join_skewed
 from panelcast.operators.weather import with_weather
+from panelcast.runtime import files
+from panelcast.runtime.scratch import Stage
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import JobOutput
 from panelcast.sources.report_tables import quarantine_table
@@ -40,10 +43,10 @@ def stream_sales_upsert(
     sales = output.keyed_table("sales", SALES_SCHEMA, SERIES_DAY)
     quarantine = quarantine_table(output)
 
-    def merge(batch: DataFrame) -> None:
-        valid = reports.valid_reports(batch)
+    def merge(batch: DataFrame, keep: Stage) -> None:
+        valid = keep(reports.valid_reports(batch).distinct(), "valid")
         quarantine.upsert(reports.invalid_reports(batch))
-        ledger.upsert(valid.distinct())
+        ledger.upsert(valid)
         rivals = ledger.matching(valid.select(SERIES_DAY))
         sales.upsert(reports.winning_reports(rivals, F.count("*").alias("n_reports")))
 
@@ -58,7 +61,7 @@ def stream_store_daily_stats(
     data, output = RetailData(spark, folder), JobOutput(spark, output_folder)
     totals = output.keyed_table("store_daily_stats", STORE_STATS_SCHEMA, STORE_DAY)
 
-    def update(winners: KeyedTable, touched: DataFrame) -> None:
+    def update(winners: KeyedTable, touched: DataFrame, _: Stage) -> None:
         totals.upsert(daily_stats(winners.matching(touched.select(STORE_DAY)), "store_id"))
 
     follow_winners(data, output, "store_daily_stats", update)
@@ -68,18 +71,30 @@ def stream_store_daily_stats(
 def stream_enrich_reports(
     spark: SparkSession, folder: str, output_folder: str | None = None
 ) -> DataFrame:
-    """Append each valid report once, with its day's price, promotion and weather and its labels."""
-    data, output = RetailData(spark, folder), JobOutput(spark, output_folder)
-    enriched = output.keyed_table("enriched_reports", ENRICHED_SCHEMA, ["report_id"])
+    """Append each valid report once, with its day's price, promotion and weather and its labels.
 
-    def append(batch: DataFrame) -> None:
-        valid = reports.valid_reports(batch)
-        written = enriched.matching(valid.select("report_id", "date")).select("report_id")
-        new = join_shuffled(valid.distinct(), written, ["report_id"], "left_anti")
-        enriched.upsert(_enriched(new, data, _reported_days(valid, data)))
+    `enriched_reports` is a plain Parquet folder, filed by `sale_month`. A batch adds only reports
+    that the folder lacks, so neither a redelivery nor a replay after a stop writes one again.
+    """
+    data, output = RetailData(spark, folder), JobOutput(spark, output_folder)
+    path, columns = output.path("enriched_reports"), StructType.fromDDL(ENRICHED_SCHEMA).names
+    month = (100 * F.year("date") + F.month("date")).alias("sale_month")
+
+    def written() -> DataFrame:
+        reader = spark.read.schema(f"{ENRICHED_SCHEMA}, sale_month int")
+        return reader.parquet(path) if files.exists(spark, path) else reader.parquet().limit(0)
+
+    def append(batch: DataFrame, keep: Stage) -> None:
+        valid = keep(reports.valid_reports(batch).distinct(), "valid")
+        count, months = valid.agg(F.count("*"), F.collect_set(month)).first()
+        nearby = written().where(F.col("sale_month").isin(months)).select("report_id")
+        known = join_lookup(nearby, valid.select("report_id"), ["report_id"], "left_semi", rows=count)
+        new = join_lookup(valid, known, ["report_id"], "left_anti", rows=count)
+        enriched = _enriched(new, data, _reported_days(valid, data)).select(*columns, month)
+        enriched.hint("rebalance", "sale_month").write.parquet(path, "append", ["sale_month"])
 
     consume_feed(data, output, "enriched_reports", append)
-    return enriched.read()
+    return written().select(columns)
 
 
 def _reported_days(valid: DataFrame, data: RetailData) -> Days:

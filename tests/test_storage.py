@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import BROADCAST_ROWS_SETTING, join_lookup
 from panelcast.runtime import files, scratch
 from panelcast.sources import keyed_table
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outputs import JobOutput
-from tests.support import physical_plan
+from tests.support import physical_plan, settings
 
 SCHEMA = "name string, date date, units int"
 JANUARY, MARCH = date(2024, 1, 5), date(2024, 3, 5)
@@ -60,21 +61,62 @@ def test_a_write_that_stops_before_its_marker_is_invisible(table, rows, monkeypa
     assert len(table.obsolete_folders()) == 1
 
 
-def test_many_upserts_are_folded_into_a_snapshot(table, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_UPSERTS", 2)
+def test_small_upserts_leave_other_partitions_alone_and_storage_bounded(table, rows, tmp_path):
+    table.replace(rows(("a", JANUARY, 1), ("b", MARCH, -1), ("c", MARCH, -1)))
+    january = table.read([JANUARY]).inputFiles()
+    table.upsert(rows(), deleted=rows(("c", MARCH, -1)))
+    change = scratch.stage(rows(("b", MARCH, 0)), "change")
+    for units in range(40):
+        table.upsert(change.withColumn("units", F.lit(units)))
+
+    assert contents(table.read()) == [("a", JANUARY, 1), ("b", MARCH, 39)]
+    assert table.read([JANUARY]).inputFiles() == january
+    assert len(list(tmp_path.rglob("*.parquet"))) <= keyed_table.MAX_LAYERS + 4
+
+
+def test_an_empty_upsert_writes_nothing(table, rows, tmp_path):
+    table.replace(rows(("a", JANUARY, 1)))
+    before = sorted(tmp_path.rglob("*"))
+    table.upsert(rows())
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_folders_of_an_earlier_run_are_listed_but_not_removed(spark, table, rows, tmp_path):
+    table.replace(rows(("a", JANUARY, 1)))
+    (first,) = (tmp_path / "table" / "data").iterdir()
+    later_run = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, table.key)
     for units in range(3):
-        table.upsert(rows(("a", JANUARY, units), (f"new {units}", MARCH, units)))
+        later_run.replace(rows(("a", MARCH, units)))
+
+    assert contents(table.read()) == [("a", MARCH, 2)]
+    assert str(first) in table.obsolete_folders()
+
+
+def test_a_lookup_opens_only_its_months_and_buckets(spark, table, rows):
+    with settings(spark, {keyed_table.BUCKETS_SETTING: "4"}):
+        table.replace(rows(*((f"n{n}", day, n) for n in range(40) for day in (JANUARY, MARCH))))
+    probe = rows(("n7", MARCH, 0))
+    one_day, all_days = (table.matching(probe.select(by)) for by in (["name", "date"], ["name"]))
+
+    assert contents(one_day) == [("n7", MARCH, 7)] and all_days.count() == 2
+    assert [len(found.inputFiles()) for found in (one_day, all_days, table.read())] == [1, 2, 8]
 
-    assert [row[2] for row in contents(table.read())] == [2, 0, 1, 2]
-    assert len(table.obsolete_folders()) == 3
 
+def test_a_workspace_is_removed_when_its_block_ends(spark):
+    with scratch.workspace(spark, "steps") as keep:
+        path, *_ = keep(spark.range(3), "numbers").inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
 
-def test_a_lookup_reads_only_the_months_it_asks_for(table, rows):
-    table.replace(rows(("a", JANUARY, 1), ("a", MARCH, 2), ("b", MARCH, 3)))
-    found = table.matching(rows(("a", MARCH, 0), ("z", MARCH, 0)).select("name", "date"))
 
-    assert contents(found) == [("a", MARCH, 2)]
-    assert "PartitionFilters: [isnotnull(filed_month" in physical_plan(found)
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark):
+    facts, lookup = spark.range(10), spark.range(50)
+    with settings(spark, {BROADCAST_ROWS_SETTING: "100"}):
+        narrow, wide = (
+            physical_plan(join_lookup(facts, lookup.withColumn("label", F.lit("x" * size)), ["id"]))
+            for size in (10, 300)
+        )
+    assert "Broadcast" in narrow and "Broadcast" not in wide
 
 
 def test_staged_rows_lie_in_the_configured_folder(spark):
