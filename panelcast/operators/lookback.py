@@ -202,6 +202,21 @@ class History:
         deviation = f"if({count} > 1, sqrt(try_divide({squares}, {count} - 1)), NULL)"
         return F.expr(self._statistics.share(_Step.DEVIATION, deviation))
 
+    def slope(self, days: int) -> Column:
+        """The least-squares slope per day, for a window whose values lie on its last days.
+
+        Days and values are both taken relative to the last, so a constant window gives exactly 0.
+        """
+        last = self._statistics.lag(self.value, self.delay)
+        rises = [
+            f"coalesce({last} - {self._statistics.lag(self.value, self.delay + age)}, 0)"
+            for age in range(days)
+        ]
+        total = self._combine(" + ".join(rises))
+        by_age = self._combine(" + ".join(f"{age} * {rise}" for age, rise in enumerate(rises)))
+        n = self._count(days)
+        return F.expr(f"try_divide({by_age} - ({n} - 1) / 2 * {total}, {n} * ({n} * {n} - 1) / 12)")
+
     def max(self, days: int) -> Column:
         return F.expr(f"greatest({', '.join(self._blocks('max', days))}, NULL)")
 

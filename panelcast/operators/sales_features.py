@@ -171,10 +171,6 @@ def _earlier_in_month(sales: History, steps: int) -> Column:
 
 
 def _slope(sales: History, days: int) -> Column:
-    """The days of a window without gaps are consecutive, so their mean and spread are known."""
     n = sales.count(days)
-    middle_day = F.unix_date(sales.date) - (n - 1) / 2
-    weighted = sales.of(f"unix_date(date) * {sales.value}").total(days)
-    slope = F.try_divide(weighted - middle_day * sales.total(days), n * (n * n - 1) / 12)
     window_length = F.least(sales.of("date").so_far("count"), F.lit(days))
-    return F.when((n == window_length) & (n >= MIN_TREND_DAYS), slope)
+    return F.when((n == window_length) & (n >= MIN_TREND_DAYS), sales.slope(days))

@@ -91,6 +91,13 @@ def test_slope_needs_three_days_without_a_gap(spark):
     assert column(slopes, "trend_slope_4d") == [None, None, 2, None, None, None, None, 0]
 
 
+def test_slope_is_exact_for_large_values(spark):
+    group = partial(sales_features.trend_slopes, days=(30,))
+    values = [1e9 + 0.1] * 30 + [1e12 + 0.25 * day for day in range(30)]
+    slopes = column(with_series_features(series(spark, values), group), "trend_slope_30d")
+    assert slopes[2:30] == [0] * 28 and slopes[-1] == 0.25
+
+
 def test_price_percentile_shares_the_rank_of_ties(spark):
     prices = series(spark, [1, 2, 4, 3, None, 3], "price")
     ranked = with_series_features(prices, signal_features.price_percentile)
