@@ -1,21 +1,13 @@
--- uses: long_sales, winning_reports
-WITH reported AS (
-    SELECT store_id, product_id, date, units_sold
-    FROM winning_reports
-    WHERE date IN (SELECT date FROM long_sales)
-)
+-- uses: winning_reports
 SELECT
-    *,
-    lag(units_sold, 1) OVER series AS lag_1,
-    lag(units_sold, 7) OVER series AS lag_7,
-    avg(units_sold) OVER (series ROWS 6 PRECEDING) AS rolling_mean_7
-FROM (
-    SELECT
-        store_id,
-        product_id,
-        unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
-    FROM reported
-    GROUP BY store_id, product_id
-)
-LEFT JOIN reported USING (store_id, product_id, date)
-WINDOW series AS (PARTITION BY store_id, product_id ORDER BY date)
+    report.store_id,
+    report.product_id,
+    report.date,
+    report.units_sold,
+    max(week.units_sold) FILTER (report.date - week.date = 1) AS lag_1,
+    max(week.units_sold) FILTER (report.date - week.date = 7) AS lag_7,
+    avg(week.units_sold) FILTER (report.date - week.date < 7) AS rolling_mean_7
+FROM winning_reports AS report
+JOIN winning_reports AS week USING (store_id, product_id)
+WHERE report.date - week.date BETWEEN 0 AND 7
+GROUP BY ALL

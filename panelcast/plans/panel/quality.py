@@ -15,6 +15,7 @@ from panelcast.operators.quantiles import column_medians
 from panelcast.operators.submission import submission_id
 from panelcast.operators.weather import CONDITIONS
 from panelcast.operators.wide import WideTable
+from panelcast.runtime.scratch import stage
 from panelcast.sources.retail import SIGNAL_TABLES, RetailData
 
 # The rank of an estimated median is off by at most one part in this many.
@@ -85,17 +86,19 @@ def signal_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text that stations reported on history days, and how many sales rows it reaches.
+    """Each text that any station reported on any day, and how many history rows it reaches.
 
     A text that is not `is_encoded` sets none of the weather indicators.
     """
     data = RetailData(spark, folder)
-    reported = data.weather.melt(data.sales.days).dropna().groupBy("store_id", "weather").count()
+    reported = data.weather.melt().dropna().groupBy("store_id", "weather").agg(
+        F.count("*").alias("count"), F.count_if(data.sales.days.covers()).alias("history_days")
+    )
     ranges = data.sales.grid().frame.groupBy("store_id").agg(F.count("*").alias("n_series"))
-    return join_shuffled(reported, ranges, ["store_id"], "inner").groupBy("weather").agg(
+    return join_shuffled(reported, ranges, ["store_id"]).groupBy("weather").agg(
         F.col("weather").isin(*CONDITIONS).alias("is_encoded"),
         F.sum("count").alias("n_store_days"),
-        F.sum(F.col("count") * F.col("n_series")).alias("n_rows"),
+        F.sum(F.col("history_days") * F.coalesce("n_series", F.lit(0))).alias("n_rows"),
     )
 
 
@@ -130,7 +133,7 @@ def series_readiness(spark: SparkSession, folder: str) -> DataFrame:
 
     for column, is_new in (("store_id", "store_is_new"), ("product_id", "product_is_new")):
         known = data.sales.frame.select(column, F.lit(False).alias(is_new)).distinct()
-        series = join_lookup(series, known, [column])
+        series = join_lookup(series, stage(known, "known-ids"), [column])
     return series.fillna(0).fillna(True)
 
 

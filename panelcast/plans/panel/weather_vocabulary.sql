@@ -3,8 +3,8 @@ SELECT
     weather,
     weather IN ('Cloudy', 'Rainy', 'Snowy', 'Sunny') AS is_encoded,
     count(DISTINCT (store_id, date)) AS n_store_days,
-    count(*) AS n_rows
-FROM long_sales
-JOIN melt_weather USING (store_id, date)
+    count(product_id) AS n_rows
+FROM melt_weather
+LEFT JOIN long_sales USING (store_id, date)
 WHERE weather IS NOT NULL
 GROUP BY weather
