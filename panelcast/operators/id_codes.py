@@ -14,6 +14,7 @@ from panelcast.operators.ordering import with_positions
 from panelcast.runtime.scratch import stage
 
 UNSEEN = -1
+CODE_COLUMNS = [f"{column}_encoded" for column in SERIES]
 
 
 @dataclass(frozen=True)
@@ -43,4 +44,4 @@ class IdCodes:
                 F.col("value").alias(column), F.col("code").alias(f"{column}_encoded")
             )
             rows = join_lookup(rows, codes, [column], rows=self.sizes.get(column, 0))
-        return rows.fillna(UNSEEN, [f"{column}_encoded" for column in SERIES])
+        return rows.fillna(UNSEEN, CODE_COLUMNS)
