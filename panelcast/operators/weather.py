@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.days import Days
 from panelcast.functions.numeric import flag
 from panelcast.keys import STORE_DAY
-from panelcast.operators.joins import join_lookup
+from panelcast.operators.joins import join_lookup, join_shuffled
 from panelcast.operators.wide import WideTable
 
 # The conditions that stations report, and those that keep shoppers away or draw them out.
@@ -17,13 +20,35 @@ BAD_CONDITIONS = ("Rainy", "Snowy")
 GOOD_CONDITIONS = ("Sunny",)
 
 
-def weather_flags(weather: Column, conditions: tuple[str, ...] = CONDITIONS) -> dict[str, Column]:
+def observed_conditions(weather: WideTable, sales: WideTable) -> list[str]:
+    """Every non-empty text reported for a store and day of the sales history, in byte order."""
+    stores = sales.frame.select("store_id").distinct()
+    reported = join_shuffled(weather.melt(sales.days), stores, ["store_id"], "left_semi")
+    texts = reported.where(F.col("weather") != "").select("weather").distinct()
+    return sorted(row.weather for row in texts.collect())
+
+
+def indicator_names(conditions: Sequence[str]) -> dict[str, str]:
+    """A column name for each condition. Those that would be spelled alike are numbered."""
+    names, taken = {}, {"weather", "weather_change", "weather_run_days", "weather_x_dow"}
+    for condition in sorted(conditions, key=lambda condition: condition not in CONDITIONS):
+        name = plain = re.sub("[^a-z0-9]+", "_", f"weather {condition.lower()}")[:48].rstrip("_")
+        number = 1
+        while name in taken:
+            number += 1
+            name = f"{plain}_{number}"
+        names[condition] = name
+        taken.add(name)
+    return {condition: names[condition] for condition in conditions}
+
+
+def weather_flags(weather: Column, conditions: Sequence[str] = CONDITIONS) -> dict[str, Column]:
     """An indicator per condition, and flags for good and bad weather.
 
-    The conditions are declared rather than discovered, so a station's fault message cannot add a
-    column, and a model meets the same columns in training and in scoring.
+    By default the conditions are declared rather than observed, so a station's fault message cannot
+    add a column, and a model meets the same columns in training and in scoring.
     """
-    indicators = {f"weather_{name.lower()}": flag(weather == name) for name in conditions}
+    indicators = {name: flag(weather == text) for text, name in indicator_names(conditions).items()}
     return indicators | {
         "bad_weather": flag(weather.isin(*BAD_CONDITIONS)),
         "good_weather": flag(weather.isin(*GOOD_CONDITIONS)),
