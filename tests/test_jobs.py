@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -14,7 +16,7 @@ from panelcast.plans.features.table import FeatureTable
 from panelcast.sources.outputs import JobOutput
 from panelcast.sources.report_tables import quarantine_table
 from panelcast.sources.retail import RetailData
-from tests.chain import HISTORY, HORIZON, REQUIRED, SOLD, chain_tables, write_chain
+from tests.chain import HISTORY, HORIZON, LAST_LABELLED, REQUIRED, SOLD, chain_tables, write_chain
 from tests.support import (
     as_pandas,
     assert_same_rows,
@@ -55,13 +57,13 @@ def test_history_survives_a_stop_and_feeds_applied_twice(spark, chain_folder, tm
 
     with stopped_before_commit_to("sales_history"):
         panels.sales_history_upsert(spark, chain_folder, output)
-    assert_same_rows(history.read().drop("reported_at"), before)
+    before = before.drop_columns("action")
+    assert_same_rows(history.read().select(before.column_names), before)
 
     panels.sales_history_upsert(spark, chain_folder, output)
     merged = panels.sales_history_upsert(spark, first_part, output)
 
-    expected = expected_rows(chain_folder, "sales_history_upsert")
-    assert_same_rows(merged.drop("action"), expected.drop_columns("action"))
+    assert_same_rows(merged, expected_rows(chain_folder, "sales_history_upsert"))
     invalid = "SELECT report_id FROM distinct_reports WHERE NOT is_valid"
     quarantined = quarantine_table(tables).read().select("report_id")
     assert_same_rows(quarantined, select(chain_folder, "distinct_reports", invalid))
@@ -106,6 +108,41 @@ def test_feature_table_fills_exactly_the_selected_features(spark, chain_folder,
     assert {entry["feature"] for entry in reported if entry["selected"]} == set(selected)
 
 
+def test_preparation_is_fitted_on_training_days_alone(spark, chain_folder, tmp_path):
+    raw = expected_rows(chain_folder, "full_feature_table").to_pandas()
+    is_training = raw.date <= LAST_LABELLED - timedelta(30)
+    job = features.training_fitted_preparation
+    found = job(spark, chain_folder, str(tmp_path), min_correlation=0.2).toPandas().set_index("feature")
+
+    training = raw[is_training]
+    varying = [name for name in found.index if training.dropna(subset="units_sold")[name].nunique() > 1]
+    correlation = training[varying].corrwith(training.units_sold)
+    medians = training[correlation.index[correlation.abs() > 0.2]].median()
+    earlier, held_out = (raw[side].dropna(subset="units_sold") for side in (is_training, ~is_training))
+    expected = {
+        "correlation": correlation,
+        "selected": pd.Series(found.index.isin(medians.index), found.index),
+        "fill_value": medians,
+        "n_filled_training": earlier[medians.index].isna().sum().reindex(found.index, fill_value=0),
+        "n_filled_validation": held_out[medians.index].isna().sum().reindex(found.index, fill_value=0),
+        "validation_mean": held_out[found.index].fillna(medians).mean(),
+    }
+    assert len(found) == 147
+    pd.testing.assert_frame_equal(found, pd.DataFrame(expected, found.index), atol=1e-7)
+    prepared = pq.read_table(tmp_path / "prepared_features").to_pandas()
+    assert len(prepared) == len(earlier) + len(held_out) and prepared[medians.index].notna().all(axis=None)
+
+
+def test_every_observed_weather_text_can_have_its_own_column(spark, chain, chain_folder, tmp_path):
+    features.weather_one_hot_table(spark, chain_folder, str(tmp_path))
+
+    names = dict(zip(*pq.read_table(tmp_path / "weather_columns").to_pydict().values()))
+    assert list(names) == ["Cloudy", "Rainy", "Rainy ", "Snowy", "Sunny", "sunny"]
+    assert (names["Sunny"], names["sunny"]) == ("weather_sunny", "weather_sunny_2")
+    assert pq.read_table(tmp_path / "weather_one_hot").column_names[4:] == list(names.values())
+    assert set(names.values()) < set(FeatureTable(chain, conditions=list(names)).full().columns)
+
+
 def test_feature_groups_without_inputs_are_left_out(spark, tmp_path):
     folder = write_chain(tmp_path, only=["train_wide", "competitor_wide"])
     table = FeatureTable(RetailData(spark, folder)).full()
