@@ -1,14 +1,19 @@
-"""Fitting a model once and scoring from its saved copy."""
+"""Scoring the forecast days with linear models: a saved one for all series, or one for each."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.numeric import non_negative
-from panelcast.keys import SERIES_DAY
+from panelcast.functions.numeric import array_mean, non_negative, relative_change
+from panelcast.keys import SERIES, SERIES_DAY
 from panelcast.models.linear import LeastSquares
+from panelcast.models.per_series import PerSeriesRidge
 from panelcast.models.saved import SavedModel
+from panelcast.operators.joins import join_shuffled
+from panelcast.operators.packed import PackedPanel
+from panelcast.operators.panel import labelled
+from panelcast.operators.submission import to_submission
 from panelcast.plans.features.baseline import (
     BASELINE_FEATURES,
     BaselineRows,
@@ -35,3 +40,34 @@ def saved_model_scoring(
     scored = model.predict(with_baseline_features(data.horizon.grid(), codes))
     forecasts = scored.select(*SERIES_DAY, non_negative(F.col("prediction")).alias("units_sold"))
     return output.write_table(forecasts, "forecasts")
+
+
+def per_series_model_forecast(
+    spark: SparkSession, folder: str, output_folder: str | None = None
+) -> DataFrame:
+    """Forecast each series with its own ridge regression on weekday, trend and its offers; submit.
+
+    The price enters relative to the series' mean price in the history, and a missing signal as 0.
+    A series without sales takes the model of all series together.
+    """
+    data, output = RetailData(spark, folder), JobOutput(spark, output_folder)
+    usual = data.prices.summarise(lambda prices: {"usual_price": array_mean(prices)}, data.sales.days)
+    inputs = {f"weekday_{day}": (F.weekday("date") == day).cast("double") for day in range(7)} | {
+        "years": data.sales.days.position() / 365,
+        "promotion": F.col("promotion"),
+        "discount": F.col("discount") / 100,
+        "price": relative_change(F.col("price"), F.col("usual_price")),
+    }
+
+    def with_inputs(series: PackedPanel) -> DataFrame:
+        series = series.per_series(lambda frame: join_shuffled(frame, usual, SERIES))
+        days = series.join(data.prices, data.discounts, data.promotions).melt()
+        return days.withColumns(inputs).fillna(0, list(inputs))
+
+    model = PerSeriesRidge(penalty=1.0).fit(labelled(with_inputs(data.sales.pack())), list(inputs))
+    forecasts = model.predict(with_inputs(data.horizon.grid())).select(
+        *SERIES_DAY, "n_labelled", non_negative(F.col("prediction")).alias("units_sold")
+    )
+    stored = output.write_table(forecasts, "per_series_forecasts")
+    output.write_csv(to_submission(stored, "units_sold"), "submission_per_series")
+    return stored

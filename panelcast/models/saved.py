@@ -1,4 +1,4 @@
-"""A linear model on disk, with the id codes that its features depend on."""
+"""A linear model on disk, with any id codes that its features depend on."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ class SavedModel:
     def exists(self) -> bool:
         return files.exists(self._spark, self._marker)
 
-    def save(self, model: LinearModel, codes: IdCodes) -> None:
+    def save(self, model: LinearModel, codes: IdCodes | None = None) -> None:
         if self.exists():
             raise FileExistsError(f"a model is already saved at {self._model}")
         description = {
@@ -33,11 +33,14 @@ class SavedModel:
             "features": list(model.coefficients),
             "coefficients": list(model.coefficients.values()),
         }
-        codes.table.write.parquet(self._codes, mode="overwrite")
+        if codes is not None:
+            codes.table.write.parquet(self._codes, mode="overwrite")
         files.write_text(self._spark, self._model, json.dumps(description))
         files.write_text(self._spark, self._marker)
 
-    def load(self) -> tuple[LinearModel, IdCodes]:
+    def load(self) -> tuple[LinearModel, IdCodes | None]:
         intercept, features, coefficients = self._spark.read.json(self._model, MODEL_SCHEMA).first()
         model = LinearModel(intercept, dict(zip(features, coefficients)))
+        if not files.exists(self._spark, self._codes):
+            return model, None
         return model, IdCodes(self._spark.read.parquet(self._codes))

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from panelcast.sources.outputs import JobOutput
 from panelcast.sources.report_tables import quarantine_table
-from panelcast.streaming import monitors, sales
-from panelcast.streaming.feed import FILES_PER_BATCH_SETTING
+from panelcast.streaming import monitors, outlook, sales
+from panelcast.streaming.feed import FILES_PER_BATCH_SETTING, consume_feed
 from tests.chain import chain_tables, write_chain
-from tests.support import assert_same_rows, expected_rows, settings, stopped_before_commit_to
+from tests.regressions import continue_series, fit_lag_model
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    expected_rows,
+    settings,
+    stopped_before_commit_to,
+)
 
 FEED = chain_tables()["sales_feed"]
 
@@ -21,7 +31,6 @@ FEED = chain_tables()["sales_feed"]
 STREAMS = {
     sales.stream_sales_upsert: "sales",
     sales.stream_store_daily_stats: "store_daily_stats",
-    sales.stream_enrich_reports: "enriched_reports",
     monitors.stream_outlier_alerts: "outlier_alerts",
     monitors.stream_forecast_error: "forecast_errors",
     monitors.stream_feed_quality: "feed_quality",
@@ -37,8 +46,10 @@ class Inbox:
         self._feed = root / "input" / "sales_feed.parquet"
         self._feed.mkdir()
 
-    def deliver(self, reports: pa.Table) -> None:
-        pq.write_table(reports, self._feed / f"{len(list(self._feed.iterdir()))}.parquet")
+    def deliver(self, reports: pa.Table) -> Path:
+        path = self._feed / f"{len(list(self._feed.iterdir()))}.parquet"
+        pq.write_table(reports, path)
+        return path
 
 
 @pytest.fixture
@@ -75,6 +86,56 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, inbox, stream):
     assert_same_rows(table, expected_rows(inbox.folder, stream.__name__))
 
 
+def test_a_plain_read_finds_each_enriched_report_once_after_a_replay(spark, inbox, monkeypatch):
+    def stop_after_writing(data, output, name, handle):
+        def handle_then_stop(*batch):
+            handle(*batch)
+            raise Stopped
+
+        consume_feed(data, output, name, handle_then_stop)
+
+    inbox.deliver(FEED[:450])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(sales, "consume_feed", stop_after_writing)
+        sales.stream_enrich_reports(spark, inbox.folder, inbox.output)
+    inbox.deliver(FEED[350:])
+    inbox.deliver(FEED[:10])
+    with settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        sales.stream_enrich_reports(spark, inbox.folder, inbox.output)
+
+    written = pq.read_table(Path(inbox.output) / "enriched_reports").drop_columns("sale_month")
+    assert_same_rows(written, expected_rows(inbox.folder, "stream_enrich_reports"))
+
+
+def test_a_file_dated_1970_is_read_like_any_other(spark, inbox):
+    inbox.deliver(reports((1, 1, 5)))
+    sales.stream_store_daily_stats(spark, inbox.folder, inbox.output)
+    os.utime(inbox.deliver(reports((2, 2, 6))), (0, 0))
+
+    assert sales.stream_store_daily_stats(spark, inbox.folder, inbox.output).count() == 2
+
+
+def test_week_ahead_forecasts_follow_the_reports_across_a_stop(spark, inbox, monkeypatch):
+    in_order = FEED.sort_by("sale_date")
+    inbox.deliver(in_order[:300])
+    outlook.stream_week_ahead_forecast(spark, inbox.folder, inbox.output)
+    monkeypatch.delattr(outlook.autoregression, "fit")
+    inbox.deliver(in_order[250:])
+    with stopped_before_commit_to("week_ahead"):
+        outlook.stream_week_ahead_forecast(spark, inbox.folder, inbox.output)
+    found = outlook.stream_week_ahead_forecast(spark, inbox.folder, inbox.output).collect()
+
+    model, expected = fit_lag_model(expected_rows(inbox.folder, "lag_features").to_pandas()), {}
+    merged = expected_rows(inbox.folder, "sales_history_upsert").to_pandas().dropna(subset="units_sold")
+    for series, days in merged.groupby(["store_id", "product_id"]):
+        if days.report_id.notna().any():
+            as_of = days.date.max()
+            week = continue_series(model, days, as_of + timedelta(1), 7)
+            expected |= {(*series, day, as_of): units for day, units in week.items()}
+    assert len(found) == len(expected)
+    assert {tuple(row[:4]): row.units_sold for row in found} == pytest.approx(expected)
+
+
 def test_a_late_arrival_of_an_older_or_invalid_report_does_not_win(spark, inbox):
     for entry in [(5, 1, 50), (3, 1, 30), (9, 1, "n/a")]:
         inbox.deliver(reports(entry))
