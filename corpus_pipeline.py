@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. Its result
-is written to shared storage as Parquet and read back as the next stage's `docs`, so a lost executor
-never costs an earlier stage. All stages but the last return the columns they were given, whatever
-their names, and all of them turn an empty table into an empty one.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. Its
+result is written to shared storage as Parquet and read back as the next stage's `docs`, so a lost
+executor never costs an earlier stage. All stages but the last return the columns they were given,
+whatever their names, and all of them turn an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 100 bytes or more out of all places but its first.
 
-    A null text stays null, and an emptied one stays. Rows without an id go, and an id keeps one row.
+    A null text stays null, and an emptied one stays. Rows without an id go, and an id keeps one
+    row.
     """
     return remove_repeats(docs)
 

@@ -59,7 +59,7 @@ def anchor_runs(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 
 def _window_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, the smallest and the last hash of its strings of up to a third its length."""
+    """Per window, the smallest and the last hash of its strings of up to a third its length."""
     hashes, size = arrays.scramble(arrays.sliding(data, "<u8").copy()), 8
     while 2 * size <= length // 3:
         hashes = hashes[:-size] * (arrays.GOLDEN + np.uint64(size)) + hashes[size:]

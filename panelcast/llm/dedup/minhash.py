@@ -85,7 +85,7 @@ class Similarity:
         return keys.reshape(-1, per_signature).view(np.int64)
 
     def links(self, shared: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
-        """Whether sets of `sizes` are near copies of one of `size`, with so many shingles in common."""
+        """Whether sets of `sizes` are near copies of one of `size`, given the shingles `shared`."""
         return 100 * shared >= self.min_percent * (sizes + size - shared)
 
     @cached_property

@@ -41,8 +41,8 @@ def near_copy_groups(documents: DataFrame, similarity: Similarity = Similarity()
     """Per document: `n_shingles`, `component_id` as the smallest id that links lead to, and `kept`.
 
     Words are split at ASCII white space, and A-Z are lower-cased. A pair exactly at the threshold
-    is linked. A text that is null or has no word is linked with nothing. Rows without an id are left
-    out, and rows with the same id count once. Other columns are ignored; no rows give no rows.
+    is linked. A text that is null or has no word is linked with nothing. Rows without an id are
+    left out, and rows with the same id count once. Other columns are ignored; no rows give no rows.
     """
     texts = identified(documents.select(long_id(), "text")).select("doc_id", whole_text())
     with workspace(documents.sparkSession, "near-copies") as keep:
@@ -171,4 +171,5 @@ def _tiles_between_camps(camps: DataFrame, shared: DataFrame) -> DataFrame:
     )
     sides = F.array(F.xxhash64("camp", "slice"), F.xxhash64("other", "other_slice"))
     label = F.when(F.col("camp.attached"), F.col("camp.pivot"))
-    return visits.select(F.xxhash64(F.sort_array(sides)).alias("tile"), "doc_id", label.alias("label"))
+    tile = F.xxhash64(F.sort_array(sides))
+    return visits.select(tile.alias("tile"), "doc_id", label.alias("label"))

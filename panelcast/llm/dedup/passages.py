@@ -53,9 +53,9 @@ def with_repeated_spans(documents: DataFrame, length: int = MATCH_BYTES) -> Data
     """Add `spans`: the maximal runs of bytes that lie in a repeated string of `length` bytes.
 
     A string is repeated if it also starts earlier: in a document with a smaller id, or earlier in
-    the same one, overlapping or not. Spans have a `start` and an exclusive `end` in the UTF-8 bytes.
-    A null, empty or shorter text has none. Rows without an id are left out, and rows with the same
-    id count once. Other columns stay, and an empty table stays empty.
+    the same one, overlapping or not. Spans have a `start` and an exclusive `end` in the UTF-8
+    bytes. A null, empty or shorter text has none. Rows without an id are left out, and rows with
+    the same id count once. Other columns stay, and an empty table stays empty.
     """
     if length < 8:
         raise ValueError("a match must have at least 8 bytes")

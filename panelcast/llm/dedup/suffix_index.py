@@ -23,7 +23,7 @@ class SuffixIndex:
         self.levels: list[SuffixArray] = []
 
     def add(self, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Index a batch; tells for each start whether an earlier one, here or before, matches it."""
+        """Index a batch; tells for each start whether an earlier one in any batch matches it."""
         while len(self.levels) > 1 and self.levels[-2].batches == self.levels[-1].batches:
             newer = self.levels.pop()
             self.levels[-1] = self.levels[-1].merge(newer)

@@ -17,9 +17,9 @@ from panelcast.llm.support import arrays
 def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges (`node`, `parent`) that connect exactly what the links within each `tile` connect.
 
-    Members have a `doc_id`, `signature` and `shingles`. A non-null `label` names a document to which
-    the member is known to be connected. There are fewer edges than members, however many pairs link,
-    and a tile's first label is the parent of all that it is connected to.
+    Members have a `doc_id`, `signature` and `shingles`. A non-null `label` names a document to
+    which the member is known to be connected. There are fewer edges than members, however many
+    pairs link, and a tile's first label is the parent of all that it is connected to.
     """
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,7 +48,8 @@ class Policy:
     """From which disclosure a term is generalised to its class, and from which it is removed.
 
     A term goes with an entity if it stands within `reach` terms of it. The two must do so in
-    `min_texts` different texts, since any rare word seems to reveal what it happens to stand beside.
+    `min_texts` different texts, since any rare word seems to reveal what it happens to stand
+    beside.
     """
 
     generalise_from: float = 0.8
@@ -73,13 +74,14 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The documents with placeholders for the spans of `with_sensitive_spans`.
 
     Personal data becomes [EMAIL], [IP], [CARD] or [PHONE], a generalised term [NAME], [NUMBER] or
-    [WORD], and a removed one [REDACTED]. `n_chars` follows a changed text; all else stays as it was.
+    [WORD], and a removed one [REDACTED]. `n_chars` follows a changed text; all else stays as it
+    was.
     """
     return with_text(_examined(documents, policy), F.col("outcome.masked"))
 
 
 def _examined(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Each document as `row`, with its `outcome`. Equal texts are treated alike, so ids play no part."""
+    """Each document as `row`, with its `outcome`. Texts are keyed by a hash, not by their ids."""
     rows = documents.select(F.struct("*").alias("row"), whole_text())
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     with workspace(documents.sparkSession, "sanitise") as keep:
@@ -107,9 +109,10 @@ def _revealing_terms(rows: DataFrame, policy: Policy, keep: Stage) -> DataFrame:
 
     strong = _disclosures(rows, mentions, policy, keep)
     strong = keep(strong.where(F.col("disclosure") >= policy.generalise_from), "disclosures")
-    per_term = join_lookup(neighbours, strong, ["entity", "term"], "inner").groupBy("text_key", "term")
-    entries = per_term.agg(F.struct("term", F.max("disclosure")).alias("entry"))
-    return entries.groupBy("text_key").agg(F.map_from_entries(F.collect_list("entry")).alias("terms"))
+    revealing = join_lookup(neighbours, strong, ["entity", "term"], "inner")
+    entry = F.struct("term", F.max("disclosure")).alias("entry")
+    terms = F.map_from_entries(F.collect_list("entry")).alias("terms")
+    return revealing.groupBy("text_key", "term").agg(entry).groupBy("text_key").agg(terms)
 
 
 def _disclosures(rows: DataFrame, mentions: DataFrame, policy: Policy, keep: Stage) -> DataFrame:
@@ -118,14 +121,15 @@ def _disclosures(rows: DataFrame, mentions: DataFrame, policy: Policy, keep: Sta
     is_supported = F.col("texts") >= policy.min_texts
     entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), different_texts)
     entities = keep(entities.where(is_supported).drop("texts"), "entities")
-    near = join_lookup(mentions, entities, ["entity"], "inner").withColumn("term", F.explode("terms"))
-    pairs = near.groupBy("entity", "with_entity", "term")
+    near = join_lookup(mentions, entities, ["entity"], "inner")
+    pairs = near.withColumn("term", F.explode("terms")).groupBy("entity", "with_entity", "term")
     pairs = pairs.agg(F.count("*").alias("with_both"), different_texts).where(is_supported)
     pairs = keep(pairs, "pairs")
 
     counted = map_blocks(rows.select("text"), _term_counts, "term binary, count long", 4 * MEGABYTE)
-    wanted = join_lookup(counted, keep(pairs.select("term").distinct(), "terms"), ["term"], "left_semi")
-    terms = wanted.groupBy("term").agg(F.sum("count").alias("with_term"))
+    wanted = keep(pairs.select("term").distinct(), "terms")
+    counted = join_lookup(counted, wanted, ["term"], "left_semi")
+    terms = counted.groupBy("term").agg(F.sum("count").alias("with_term"))
     information = F.log(rows.count() / F.col("with_entity"))
     mutual = information + F.log(F.col("with_both") / F.col("with_term"))
     disclosure = F.try_divide(mutual, information).alias("disclosure")

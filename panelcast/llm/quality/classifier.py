@@ -53,9 +53,8 @@ class QualityModel:
         A text that is null or has no word scores 0. Every row is answered, also a repeated one or
         one without an id, and other columns stay; an empty table stays empty.
         """
-        scores = of_texts(
-            documents.sparkSession, lambda texts: pa.array(self.score(text_features(texts))), "double"
-        )
+        spark = documents.sparkSession
+        scores = of_texts(spark, lambda texts: pa.array(self.score(text_features(texts))), "double")
         return documents.withColumn("score", scores)
 
     def score(self, features: np.ndarray) -> np.ndarray:
@@ -94,7 +93,8 @@ def _out_of_sample_scores(trusted: np.ndarray, unlabelled: np.ndarray) -> list[n
     """Rank each half of the examples by a model of the other; its own trusted ones look too good."""
     scores = [np.zeros(len(trusted)), np.zeros(len(unlabelled))]
     for half in (0, 1):
-        low, high, weights = _fit(_trusted_against_unlabelled, trusted[half::2], unlabelled[half::2])
+        examples = trusted[half::2], unlabelled[half::2]
+        low, high, weights = _fit(_trusted_against_unlabelled, *examples)
         for features, found in zip((trusted, unlabelled), scores):
             logits = _deviations(features[1 - half :: 2], low, high) @ weights
             found[1 - half :: 2] = logits - weights[0]

@@ -31,7 +31,7 @@ _SUBTREE_DEPTH = 2
 
 
 def text_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """A gram for each byte and for the end of each binary text, and each text's offset among them."""
+    """A gram for each byte and for the end of each binary text, and the texts' offsets."""
     padded = pc.binary_join_element_wise(_BOUNDARY * 7, texts, _BOUNDARY, b"")
     data, offsets = arrays.flat_bytes(padded)
     wanted = np.ones(len(data), bool)

@@ -32,7 +32,9 @@ WORD_STATISTICS = (
 )
 FEATURES = (*BYTE_CLASSES, *WORD_STATISTICS, "words")
 
-_CLASS_OF_BYTE = sum(n * arrays.byte_set(members) for n, members in enumerate(BYTE_CLASSES.values()))
+_CLASS_OF_BYTE = sum(
+    number * arrays.byte_set(members) for number, members in enumerate(BYTE_CLASSES.values())
+)
 _VERY_LONG_WORD = 25
 _HASH_BITS = np.uint64(44)
 

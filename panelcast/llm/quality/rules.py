@@ -52,8 +52,8 @@ def judge_by_host(documents: DataFrame, host: Column, rules: Rules = Rules()) ->
     Gives `text_measures` with `base_failed` (too short or repetitive), `failed` (any rule),
     `host_failure_rate`, `host_rejected`, and `kept` for a document that passes on a host that does.
     A value exactly at a limit passes. A null or empty text fails as too short. A document without a
-    host stands alone, with a null rate. Every row counts and is answered, also a repeated one or one
-    without an id; other columns are ignored, and an empty table gives no rows.
+    host stands alone, with a null rate. Every row counts and is answered, also a repeated one or
+    one without an id; other columns are ignored, and an empty table gives no rows.
     """
     apply_speed_defaults(documents.sparkSession)
     checks = {"base_failed": rules.too_short_or_repetitive(), "failed": rules.any_failed()}
@@ -66,7 +66,8 @@ def judge_by_host(documents: DataFrame, host: Column, rules: Rules = Rules()) ->
 def host_failure_rates(checked: DataFrame) -> DataFrame:
     """Each `host`'s share of `failed` rows, as the posterior mean under an empirical beta prior.
 
-    A host with two bad pages stays near the corpus's rate, and one with thousands speaks for itself.
+    A host with two bad pages stays near the corpus's rate, and one with thousands speaks for
+    itself.
     """
     counts = [F.count("*").cast("double").alias("n"), F.count_if("failed").alias("failures")]
     hosts = stage(checked.where("host is not null").groupBy("host").agg(*counts), "hosts")
@@ -78,8 +79,9 @@ def host_failure_rates(checked: DataFrame) -> DataFrame:
 def text_measures(documents: DataFrame, host: Column) -> DataFrame:
     """`doc_id`, `host` and the counts that the rules look at.
 
-    `word_chars` are the code points in words. `n_lines` have a word, and `n_dup_lines` of them equal
-    an earlier one. `n_repeat_words` lie in a window of three words that the text has twice or more.
+    `word_chars` are the code points in words. `n_lines` have a word, and `n_dup_lines` of them
+    equal an earlier one. `n_repeat_words` lie in a window of three words that the text has twice or
+    more.
     """
     texts = documents.select("doc_id", host.cast("string").alias("host"), whole_text())
     split = texts.withColumns(

@@ -73,7 +73,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies, at a Jaccard similarity of 75% in five-word shingles."""
+    """Each document's group of near copies, at 75% Jaccard similarity of five-word shingles."""
     return near_copy_groups(read_table(spark, folder, "documents"))
 
 
@@ -145,7 +145,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return with_sensitive_spans(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return with_sensitive_spans(documents).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(spelled(of_kinds(*KINDS)), 256).alias("base_sha256"),

@@ -22,6 +22,7 @@ MAX_BLOCK_QUERIES = 4096
 # The leading directions that hold this share of the candidates' squared length are summed first.
 HEAD_ENERGY = 0.9
 
+_MATCHES = "query_id long, vec_id long, score long"
 _STEP_CANDIDATES = 256
 _MAX_SQUARED_LENGTH = 2.0**62
 # Far more than the rounding error of a bound, as a share of the product of the two lengths.
@@ -46,9 +47,9 @@ def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """Each query's `k` best candidates, as `query_id`, `rank` from 1, `vec_id` and exact `score`.
 
-    Both sides are as `quantized` gives them; other columns are ignored. A candidate with the query's
-    own id is skipped, ties go to the smaller id, and a shorter vector is padded with zeros. A query
-    gets all candidates if they are fewer than `k`, so an empty side gives no rows.
+    Both sides are as `quantized` gives them; other columns are ignored. A candidate with the
+    query's own id is skipped, ties go to the smaller id, and a shorter vector is padded with zeros.
+    A query gets all candidates if they are fewer than `k`, so an empty side gives no rows.
 
     Neither side is broadcast. Both are dealt into blocks by id, and each pair of blocks is a task.
     """
@@ -63,14 +64,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         query_ids, vectors = _matrix(asking, width)
         scores, found = _search(query_ids, vectors, *_matrix(offered, width), k)
-        rows, places = np.nonzero(scores != _NO_SCORE)
-        return pa.table(
-            {"query_id": query_ids[rows], "vec_id": found[rows, places], "score": scores[rows, places]}
-        )
+        filled = scores != _NO_SCORE
+        asked = np.repeat(query_ids, filled.sum(axis=1))
+        return pa.table({"query_id": asked, "vec_id": found[filled], "score": scores[filled]})
 
     asking = _tiles(queries, _own(query_blocks), _every(candidate_blocks))
     offered = _tiles(candidates, _every(query_blocks), _own(candidate_blocks))
-    best = asking.cogroup(offered).applyInArrow(search_tile, "query_id long, vec_id long, score long")
+    best = asking.cogroup(offered).applyInArrow(search_tile, _MATCHES)
     ranked = top_k(best, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -96,7 +96,8 @@ def _tiles(vectors: DataFrame, query_block: Column, candidate_block: Column):
 def _matrix(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     lists = block["components"].combine_chunks()
     matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    present = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[present] = lists.flatten().to_numpy()
     return block["id"].to_numpy(), matrix
 
 

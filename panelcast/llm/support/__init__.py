@@ -1 +1 @@
-"""What the corpus operators share: document columns, array kernels and skew-proof building blocks."""
+"""What the corpus operators share: document columns, array kernels and worker set-up."""

@@ -28,7 +28,7 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
-    """Unpack the documents in `row`; where `text` is not null, it replaces theirs and sets `n_chars`."""
+    """Unpack the documents in `row`. A non-null `text` replaces theirs and sets `n_chars`."""
     fields = rows.schema["row"].dataType
     row = F.col("row").withField("text", F.coalesce(text, F.col("row.text")))
     if "n_chars" in fields.names:

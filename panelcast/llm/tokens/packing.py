@@ -20,13 +20,13 @@ from panelcast.runtime.scratch import stage
 CAPACITY = 2048
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 def token_pieces(
     documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY
 ) -> DataFrame:
-    """Encode each text, append `end_id`, and cut what exceeds `capacity` into full pieces and a rest.
+    """Encode each text, append `end_id`, and cut what exceeds `capacity` into pieces of that size.
 
     Gives `doc_id`, `piece` from 0, `start` within the document, `length`, and `ids` as
     little-endian 32-bit integers. A null or empty text is one piece that holds `end_id`. Every row
@@ -59,8 +59,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's `sequence_id`, from 0, and its gapless `offset` there, by best-two-fit.
 
     The whole corpus is packed as one problem. Only the histogram of `length` is collected, with at
-    most `capacity` rows; the plan made from it says where the n-th piece of each length goes. Pieces
-    of one length are numbered by their content, so the result does not depend on the partitioning.
+    most `capacity` rows; the plan made from it says where the n-th piece of each length goes.
+    Pieces of one length are numbered by their content, so the result does not depend on the
+    partitioning.
 
     Repeated rows are all placed, other columns stay, and no pieces give no rows. A length that is
     null, below 1 or above `capacity` is an error.

@@ -21,7 +21,7 @@ from panelcast.llm.tokens.segments import SegmentMemo
 BLOCK_BYTES = 8 * MEGABYTE
 LIBRARY_BATCH_BYTES = 16 * 1024
 
-# The steps before the model in byte-level BPE files, and in those of lower-cased BPE with word ends.
+# The steps before the model in byte-level BPE files, and in lower-cased BPE with word ends.
 _BYTE_LEVEL_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
 _WORD_LEVEL_STEPS = [
     {"type": "NFC"},

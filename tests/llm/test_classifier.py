@@ -38,7 +38,8 @@ def test_the_prior_and_the_labels_are_found_without_a_bad_example(prior):
         text_features(pa.array(good_texts(range(400)))), text_features(pa.array(mixture))
     )
     assert model.prior == pytest.approx(prior, abs=0.03)
-    assert np.mean(model.score(text_features(pa.array(good_texts(range(5000, 5200))))) >= 0.7) > 0.98
+    unseen = text_features(pa.array(good_texts(range(5000, 5200))))
+    assert np.mean(model.score(unseen) >= 0.7) > 0.98
     if prior < 1:
         assert model.score(text_features(pa.array(list(map(junk, range(7000, 7100)))))).max() < 0.7
 
@@ -48,7 +49,8 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
     together = text_features(pa.array(texts))
     assert np.array_equal(together, np.vstack([text_features(pa.array([text])) for text in texts]))
     by_name = dict(zip(FEATURES, together[-2]))
-    assert [by_name[f"repeated_{unit}"] for unit in ("words", "pairs", "triples")] == [0.6, 0.4, 0.2]
+    repeats = [by_name[f"repeated_{unit}"] for unit in ("words", "pairs", "triples")]
+    assert repeats == [0.6, 0.4, 0.2]
 
 
 def test_scores_of_odd_long_and_repeated_rows(spark):
@@ -81,5 +83,5 @@ def test_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, sample_
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     documents = queries.read_table(spark, folder, "documents")
     documents.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
-    again = {row.doc_id: row.score for row in queries.quality_scores(spark, str(tmp_path)).collect()}
+    again = dict(queries.quality_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
     assert again == pytest.approx({row.doc_id: row.score for row in scored.collect()})

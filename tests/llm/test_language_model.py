@@ -14,7 +14,7 @@ from tests.llm import corpus
 
 
 class TextbookTree:
-    """Context-tree weighting one bit at a time, with a prediction as a ratio of root probabilities."""
+    """Context-tree weighting one bit at a time; a prediction is a ratio of root values."""
 
     def __init__(self, depth: int):
         self.depth = depth

@@ -28,7 +28,9 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, sample_folder, m
     columns = queries.read_table(spark, sample_folder, "documents").dtypes
     assert all(docs.dtypes == columns for docs in written[:-1])
     assert written[-2].where("n_chars != length(text)").isEmpty()
-    good, unique, cut, masked = (dict(docs.select("doc_id", "text").collect()) for docs in written[:-1])
+    good, unique, cut, masked = (
+        dict(docs.select("doc_id", "text").collect()) for docs in written[:-1]
+    )
 
     labels = queries.read_table(spark, sample_folder, "labels").collect()
     assert sum((row.doc_id in good) == row.quality for row in labels) >= 0.95 * len(labels)

@@ -28,11 +28,12 @@ def embeddings(spark, rows):
 
 
 @pytest.mark.parametrize("block_components", [1 << 19, 4000])
-def test_pruning_loses_no_result_among_uneven_lengths_and_ties(spark, monkeypatch, block_components):
+def test_pruning_loses_nothing_among_uneven_lengths_and_ties(spark, monkeypatch, block_components):
     monkeypatch.setattr(search, "BLOCK_COMPONENTS", block_components)
     monkeypatch.setattr(search, "MAX_BLOCK_QUERIES", 16)
     chance = np.random.default_rng(0)
-    matrix = chance.normal(size=(1500, 12)) * 0.6 ** np.arange(12) * chance.lognormal(size=(1500, 1))
+    matrix = chance.normal(size=(1500, 12)) * 0.6 ** np.arange(12)
+    matrix *= chance.lognormal(size=(1500, 1))
     matrix[::3] = 4 * matrix[1]
     matrix[50] = 0
     vectors = search.quantized(embeddings(spark, list(enumerate(matrix.tolist()))), 1024)
