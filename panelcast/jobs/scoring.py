@@ -51,7 +51,9 @@ def per_series_model_forecast(
     A series without sales takes the model of all series together.
     """
     data, output = RetailData(spark, folder), JobOutput(spark, output_folder)
-    usual = data.prices.summarise(lambda prices: {"usual_price": array_mean(prices)}, data.sales.days)
+    usual = data.prices.summarise(
+        lambda prices: {"usual_price": array_mean(prices)}, data.sales.days
+    )
     inputs = {f"weekday_{day}": (F.weekday("date") == day).cast("double") for day in range(7)} | {
         "years": data.sales.days.position() / 365,
         "promotion": F.col("promotion"),

@@ -40,6 +40,7 @@ def forecast(weights: Column, recent: Column, mean: Column, days: int) -> Column
         terms = (weights[place] * F.element_at(known, -lag) for place, lag in enumerate(LAGS, 1))
         return F.array_append(known, F.greatest(sum(terms, weights[0]), F.lit(0.0)))
 
-    seed = F.array(*(F.coalesce(F.get(recent, day), mean, F.lit(0.0)) for day in range(MEMORY_DAYS)))
+    fallback = F.coalesce(mean, F.lit(0.0))
+    seed = F.array(*(F.coalesce(F.get(recent, day), fallback) for day in range(MEMORY_DAYS)))
     known = F.aggregate(F.sequence(F.lit(1), F.lit(days)), seed, extended)
     return F.slice(known, MEMORY_DAYS + 1, days)

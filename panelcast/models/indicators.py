@@ -70,7 +70,10 @@ class IndicatorRidge:
 
     def _reduced_products(self, rows: DataFrame, terms: Mapping[str, DataFrame]) -> DataFrame:
         """The summed products of each two terms, less what the groups' own weights explain."""
-        entries = [f"({_LABEL_TERM} AS term, {LABEL} AS x)", f"({_INTERCEPT_TERM} AS term, 1D AS x)"]
+        entries = [
+            f"({_LABEL_TERM} AS term, {LABEL} AS x)",
+            f"({_INTERCEPT_TERM} AS term, 1D AS x)",
+        ]
         for name, values in terms.items():
             rows = join_lookup(rows, values, [name]).withColumnRenamed("term", f"{name}_term")
             entries.append(f"({name}_term AS term, 1D AS x)")
@@ -87,7 +90,8 @@ class IndicatorRidge:
 
         subgroups = summed(vectors.withColumn("share", F.lit(1.0)), [self.group, self.subgroup])
         subgroups = stage(subgroups, "subgroups")
-        groups = summed(subgroups.withColumn("share", -self.penalty * F.col("factor")), [self.group])
+        unexplained = -self.penalty * F.col("factor")
+        groups = summed(subgroups.withColumn("share", unexplained), [self.group])
         squared = (vectors.withColumn("factor", F.lit(1.0)), subgroups, groups)
         products = (
             union_all(part.select("entries", "factor") for part in squared)
@@ -98,7 +102,7 @@ class IndicatorRidge:
         return products.groupBy("left", "term").agg(F.expr("sum(factor * left_x * x)"))
 
     def _own_weights(self, scored: DataFrame) -> dict[str, DataFrame]:
-        """The weights of the groups and subgroups, from what the shared weights leave unexplained."""
+        """The weights of groups and subgroups, from what the shared weights leave unexplained."""
         residual = F.sum(F.col(LABEL) - F.col("prediction")).alias("residual")
         cells = scored.groupBy(self.group, self.subgroup).agg(F.count("*").alias("n"), residual)
         cells, damped = stage(cells, "residuals"), F.col("n") + self.penalty

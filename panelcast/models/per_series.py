@@ -31,7 +31,8 @@ class PerSeriesModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, and `n_labelled` for the number of rows that the series learnt from."""
         weights = F.coalesce("weights", F.lit(self.pooled))
-        terms = F.zip_with(weights, F.array_prepend(as_doubles(self.features), 1.0), lambda w, x: w * x)
+        inputs = F.array_prepend(as_doubles(self.features), 1.0)
+        terms = F.zip_with(weights, inputs, lambda weight, value: weight * value)
         prediction = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         scored = join_shuffled(rows, self.weights, SERIES).withColumn("prediction", prediction)
         return scored.drop("weights").fillna(0, ["n_labelled"])

@@ -53,7 +53,7 @@ class Dimension:
         return joined.withColumn(self.label, F.coalesce(self.label, F.array()))
 
     def attach_row_count(self, facts: DataFrame, name: str) -> DataFrame:
-        """Add how many rows the id has here, repeated and unlabelled ones included; null for none."""
+        """Add the id's number of rows, repeated and unlabelled ones included; null for none."""
         return self._join(facts, self.frame.groupBy(self.key).agg(F.count("*").alias(name)), "left")
 
     def attach_only(self, facts: DataFrame) -> DataFrame:

@@ -28,8 +28,9 @@ class KeyedTable:
     """A table with one row per key and a single writer.
 
     Rows are filed by the month of `day` and a hash bucket of their series, both of which must be
-    fixed for a key. An upsert adds a layer with just its rows to the partitions that it touches, and
-    a partition with too many layers is merged on its own. Lookups open only partitions that can match.
+    fixed for a key. An upsert adds a layer with just its rows to the partitions that it touches,
+    and a partition with too many layers is merged on its own. Lookups open only partitions that can
+    match.
 
     A write fills a new folder and then creates an empty marker file, so a stop in mid-write leaves
     the table as it was. The writer removes a folder of its own one commit after it is superseded.
@@ -96,8 +97,9 @@ class KeyedTable:
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes."""
         live = {*_commits(self._manifest()[1]), *files.list_names(self._spark, self._markers)[-1:]}
-        present = (files.join(self._data, name) for name in files.list_names(self._spark, self._data))
-        return sorted(set(present) - set(map(self._folder, live)))
+        names = files.list_names(self._spark, self._data)
+        present = {files.join(self._data, name) for name in names}
+        return sorted(present - set(map(self._folder, live)))
 
     def _commit(self, rows: DataFrame, replaced: Collection[int] = ()) -> Layers:
         """Lay rows over their partitions, after emptying those that are `replaced`."""

@@ -88,7 +88,7 @@ def stream_enrich_reports(
         valid = keep(reports.valid_reports(batch).distinct(), "valid")
         count, months = valid.agg(F.count("*"), F.collect_set(month)).first()
         nearby = written().where(F.col("sale_month").isin(months)).select("report_id")
-        known = join_lookup(nearby, valid.select("report_id"), ["report_id"], "left_semi", rows=count)
+        known = join_lookup(nearby, valid, ["report_id"], "left_semi", rows=count)
         new = join_lookup(valid, known, ["report_id"], "left_anti", rows=count)
         enriched = _enriched(new, data, _reported_days(valid, data)).select(*columns, month)
         enriched.hint("rebalance", "sale_month").write.parquet(path, "append", ["sale_month"])

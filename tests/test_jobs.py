@@ -112,25 +112,28 @@ def test_preparation_is_fitted_on_training_days_alone(spark, chain_folder, tmp_p
     raw = expected_rows(chain_folder, "full_feature_table").to_pandas()
     is_training = raw.date <= LAST_LABELLED - timedelta(30)
     job = features.training_fitted_preparation
-    found = job(spark, chain_folder, str(tmp_path), min_correlation=0.2).toPandas().set_index("feature")
+    found = job(spark, chain_folder, str(tmp_path), min_correlation=0.2).toPandas()
+    found = found.set_index("feature")
 
     training = raw[is_training]
-    varying = [name for name in found.index if training.dropna(subset="units_sold")[name].nunique() > 1]
+    earlier, held_out = (rows.dropna(subset="units_sold") for rows in (training, raw[~is_training]))
+    varying = [name for name in found.index if earlier[name].nunique() > 1]
     correlation = training[varying].corrwith(training.units_sold)
     medians = training[correlation.index[correlation.abs() > 0.2]].median()
-    earlier, held_out = (raw[side].dropna(subset="units_sold") for side in (is_training, ~is_training))
+    selected = pd.Series(found.index.isin(medians.index), found.index)
     expected = {
         "correlation": correlation,
-        "selected": pd.Series(found.index.isin(medians.index), found.index),
+        "selected": selected,
         "fill_value": medians,
-        "n_filled_training": earlier[medians.index].isna().sum().reindex(found.index, fill_value=0),
-        "n_filled_validation": held_out[medians.index].isna().sum().reindex(found.index, fill_value=0),
+        "n_filled_training": earlier[found.index].isna().sum() * selected,
+        "n_filled_validation": held_out[found.index].isna().sum() * selected,
         "validation_mean": held_out[found.index].fillna(medians).mean(),
     }
     assert len(found) == 147
     pd.testing.assert_frame_equal(found, pd.DataFrame(expected, found.index), atol=1e-7)
     prepared = pq.read_table(tmp_path / "prepared_features").to_pandas()
-    assert len(prepared) == len(earlier) + len(held_out) and prepared[medians.index].notna().all(axis=None)
+    assert len(prepared) == len(earlier) + len(held_out)
+    assert prepared[medians.index].notna().all(axis=None)
 
 
 def test_every_observed_weather_text_can_have_its_own_column(spark, chain, chain_folder, tmp_path):

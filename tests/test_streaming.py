@@ -126,8 +126,8 @@ def test_week_ahead_forecasts_follow_the_reports_across_a_stop(spark, inbox, mon
     found = outlook.stream_week_ahead_forecast(spark, inbox.folder, inbox.output).collect()
 
     model, expected = fit_lag_model(expected_rows(inbox.folder, "lag_features").to_pandas()), {}
-    merged = expected_rows(inbox.folder, "sales_history_upsert").to_pandas().dropna(subset="units_sold")
-    for series, days in merged.groupby(["store_id", "product_id"]):
+    merged = expected_rows(inbox.folder, "sales_history_upsert").to_pandas()
+    for series, days in merged.dropna(subset="units_sold").groupby(["store_id", "product_id"]):
         if days.report_id.notna().any():
             as_of = days.date.max()
             week = continue_series(model, days, as_of + timedelta(1), 7)
