@@ -10,8 +10,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.runtime import files
+from panelcast.runtime.session import setting_where_unset
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
@@ -44,12 +46,19 @@ def stage(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Dat
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Stage]:
-    """A `stage` function whose tables are removed as soon as the block ends."""
+    """A `stage` function whose tables are removed as soon as the block ends.
+
+    Each table's shuffle files go once it is written, without waiting for garbage collection.
+    """
     folder = files.OwnFolder(spark, files.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}"))
+
+    def keep(frame: DataFrame, name: str) -> DataFrame:
+        path = files.make_unique_folder(spark, folder.path, name, keep=True)
+        with setting_where_unset(frame.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+            return _write_and_read(frame, path, ())
+
     try:
-        yield lambda frame, name: _write_and_read(
-            frame, files.make_unique_folder(spark, folder.path, name, keep=True), ()
-        )
+        yield keep
     finally:
         folder.remove()
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -81,3 +82,16 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+@contextmanager
+def setting_where_unset(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Like `set_where_unset`, for the length of a block."""
+    is_open = spark.conf.get(name, None) is None
+    if is_open:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(name)
