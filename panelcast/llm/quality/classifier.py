@@ -90,7 +90,7 @@ def _fit(objective: _Objective, trusted: np.ndarray, unlabelled: np.ndarray) ->
 
 
 def _out_of_sample_scores(trusted: np.ndarray, unlabelled: np.ndarray) -> list[np.ndarray]:
-    """Rank each half of the examples by a model of the other; its own trusted ones look too good."""
+    """Rank each half of the examples by a model of the other; a model flatters its own."""
     scores = [np.zeros(len(trusted)), np.zeros(len(unlabelled))]
     for half in (0, 1):
         examples = trusted[half::2], unlabelled[half::2]
