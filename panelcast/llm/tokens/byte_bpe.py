@@ -15,9 +15,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from panelcast.llm.support import arrays
 from panelcast.llm.support.workers import MEGABYTE, of_texts, prepare_workers
@@ -96,7 +96,10 @@ class Vocabulary:
         return SegmentMemo(self._encode_segments, marks)
 
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
-        matches = map(regex.compile(self._pattern).findall, segments.to_numpy(zero_copy_only=False))
+        # This engine knows the same Unicode letters as the usual encoders; Python's know others.
+        find = pre_tokenizers.Split(Regex(self._pattern), "removed", invert=True).pre_tokenize_str
+        texts = segments.to_numpy(zero_copy_only=False)
+        matches = ([word for word, _ in find(text)] for text in texts)
         split = pa.array(matches, pa.list_(pa.string()), size=len(segments))
         words = split.flatten().dictionary_encode()
         ids = self._replay(words.dictionary).take(words.indices)

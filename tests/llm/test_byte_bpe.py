@@ -35,7 +35,7 @@ def vocabulary() -> byte_bpe.Vocabulary:
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.text("aeht .,'s!1\n\t\x1c  \u0085é́я日", max_size=60), max_size=8))
+@given(st.lists(st.text("aeht .,'s!1\n\t\x1c  \u0085é́я日\u088f", max_size=60), max_size=8))
 def test_replay_gives_the_ids_of_a_word_by_word_encoder(texts):
     ids = vocabulary().encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [library().encode_ordinary(text) for text in texts]
