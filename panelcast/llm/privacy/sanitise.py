@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import re
 import string
-from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -141,12 +142,12 @@ def _rows_to_search(texts: pa.Array) -> list[int]:
     return pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist()
 
 
-def _terms_outside(text: str, spans: list[Span]) -> list[re.Match]:
-    terms, place = [], 0
-    for _, start, end in sorted(spans, key=lambda span: span.start):
-        terms += _TERM.finditer(text, place, start)
+def _terms_outside(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """Where each term starts and ends that is no part of a span."""
+    place = 0
+    for start, end in sorted([*(span[1:] for span in spans), (len(text), len(text))]):
+        yield from map(re.Match.span, _TERM.finditer(text, place, start))
         place = max(place, end)
-    return [*terms, *_TERM.finditer(text, place)]
 
 
 def _mentions(texts: pa.Array, reach: int) -> pa.Array:
@@ -154,13 +155,14 @@ def _mentions(texts: pa.Array, reach: int) -> pa.Array:
     mentions: list[list] = [[]] * len(texts)
     for row in _rows_to_search(texts):
         text = texts[row].as_py()
-        spans = find_personal_data(text)
-        terms = _terms_outside(text, spans) if spans else []
+        if not (spans := find_personal_data(text)):
+            continue
+        terms = np.fromiter(chain.from_iterable(_terms_outside(text, spans)), int).reshape(-1, 2)
         near: dict[str, set[bytes]] = {}
-        for span in spans:
-            middle = bisect_left(terms, span.start, key=re.Match.start)
-            around = terms[max(middle - reach, 0) : middle + reach]
-            near.setdefault(entity_of(text, span), set()).update(map(_normal_form, around))
+        for span, middle in zip(spans, terms[:, 0].searchsorted([span.start for span in spans])):
+            around = terms[max(middle - reach, 0) : middle + reach].tolist()
+            found = near.setdefault(entity_of(text, span), set())
+            found.update(_normal_form(text[start:end]) for start, end in around)
         mentions[row] = [(entity, sorted(found)) for entity, found in near.items()]
     return pa.array(mentions, _MENTIONS)
 
@@ -175,17 +177,17 @@ def _term_counts(block: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"term": coded.dictionary, "count": counts})
 
 
-def _normal_form(term: re.Match) -> bytes:
-    return term[0].encode().lower()
+def _normal_form(term: str) -> bytes:
+    return term.encode().lower()
 
 
 def _examine(text: str, disclosures: dict[bytes, float], policy: Policy) -> tuple[list, str | None]:
     spans = find_personal_data(text)
     terms = _terms_outside(text, spans) if disclosures else []
     revealing = [
-        Span(REMOVED if disclosure >= policy.remove_from else GENERALISED, *term.span())
-        for term in terms
-        if (disclosure := disclosures.get(_normal_form(term))) is not None
+        Span(REMOVED if disclosure >= policy.remove_from else GENERALISED, start, end)
+        for start, end in terms
+        if (disclosure := disclosures.get(_normal_form(text[start:end]))) is not None
     ]
     spans += sorted(revealing)
     return spans, _masked(text, spans) if spans else None
