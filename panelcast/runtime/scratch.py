@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.runtime import files
+from panelcast.runtime.parquet import parquet_writer
 from panelcast.runtime.session import setting_where_unset
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -71,5 +72,5 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def _write_and_read(frame: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     path = files.join(folder, "rows")
-    frame.write.partitionBy(*partition_by).parquet(path)
+    parquet_writer(frame).partitionBy(*partition_by).save(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.runtime import files, scratch
+from panelcast.runtime.parquet import parquet_writer
 from panelcast.sources.csv_files import csv_writer, read_csv
 from panelcast.sources.keyed_table import KeyedTable
 
@@ -36,7 +37,7 @@ class JobOutput:
         self, frame: DataFrame, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write a Parquet table and return the written rows."""
-        frame.write.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")
+        parquet_writer(frame).partitionBy(*partition_by).save(self.path(name), mode="overwrite")
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(frame.columns)
 
     def write_csv(self, frame: DataFrame, name: str) -> DataFrame:
