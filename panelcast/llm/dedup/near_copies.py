@@ -1,40 +1,36 @@
 """Groups of near copies, by a multi-index Hamming join on b-bit MinHash signatures.
 
-Documents with the same shingle set are first reduced to one. Of the rest, any two that share an
-index key meet in a tile, unless they are known to be connected already. There the distance of their
-signatures is checked, and then their full sets. Pairs are never listed:
-
-1. Each candidate follows a pivot, a document that is central among those it shares keys with.
-   Followers are compared in slices together with their pivot. This attaches most of a large group
-   to its pivot at linear cost.
-2. A pivot's attached followers form one camp and its loose followers another. Camps that share a
-   key are compared slice by slice, but an attached camp never with itself.
+1. Documents with the same shingle set are reduced to one.
+2. The index gives the candidates: any two signatures within the radius share one of its keys.
+3. Candidates meet in tiles, where the distance of their signatures is checked and then their full
+   sets. A first set of tiles attaches them to pivots, and a second settles all that is left.
+4. A common passage gives unrelated documents the same keys. So before the second set, an exact
+   prefix filter (Bayardo et al., 2007) parts those that cannot link.
+5. The links are closed into components.
 """
 
 from __future__ import annotations
 
-from functools import partial
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.dedup.camps import Followers, pivots, with_key_counts
 from panelcast.llm.dedup.components import smallest_reachable
 from panelcast.llm.dedup.minhash import Similarity
 from panelcast.llm.dedup.tallies import block_tallies, with_key_totals
 from panelcast.llm.dedup.tiles import spanning_links
+from panelcast.llm.support.arrays import flat_bytes
 from panelcast.llm.support.documents import identified, long_id, whole_text
 from panelcast.llm.support.workers import MEGABYTE, map_blocks
-from panelcast.operators.joins import join_lookup, join_skewed
+from panelcast.operators.joins import join_lookup, join_shuffled, join_skewed
 from panelcast.runtime.scratch import Stage, stage, workspace
 
-# A slice has about so many documents or shingles, whichever comes first. A tile has two slices.
-SLICE_DOCUMENTS = 512
-SLICE_SHINGLES = 1 << 19
-
 _SKETCHES = "doc_id long, n_shingles long, signature binary, shingles binary"
+_ENTRIES = "key long, doc_id long, tally long"
 
 
 def near_copy_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -86,90 +82,64 @@ def _sketches(texts: DataFrame, similarity: Similarity, store=np.ndarray.tobytes
 
 
 def _shared_keys(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries (`key`, `doc_id`) of the index whose key has more than one."""
-    entries = map_blocks(
-        sketches.select("doc_id", "signature"),
-        partial(_index_entries, similarity=similarity),
-        "key long, doc_id long, tally long",
-        2 * MEGABYTE,
-        "signature",
-    )
-    return with_key_totals(entries).where("total != 1").select("key", "doc_id")
+    """The entries of the Hamming index whose key occurs more than once."""
 
+    def index(block: pa.RecordBatch) -> pa.RecordBatch:
+        keys = similarity.keys(similarity.symbol_matrix(block["signature"]))
+        return _entries(block, keys.ravel(), keys.shape[1])
 
-def _index_entries(block: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    keys = similarity.keys(similarity.symbol_matrix(block["signature"]))
-    return pa.record_batch(
-        {
-            "key": keys.ravel(),
-            "doc_id": np.repeat(block["doc_id"].to_numpy(), keys.shape[1]),
-            "tally": block_tallies(keys.ravel(), np.ones(keys.size, np.int64)),
-        }
-    )
+    signatures = sketches.select("doc_id", "signature")
+    return _recurring(map_blocks(signatures, index, _ENTRIES, 2 * MEGABYTE, "signature"))
 
 
 def _links(texts: DataFrame, shared: DataFrame, similarity: Similarity, keep: Stage) -> DataFrame:
-    followers = keep(_pivots(shared), "followers")
-    involved = join_lookup(texts, followers.select("doc_id"), ["doc_id"], "left_semi")
+    candidates = keep(pivots(shared), "candidates")
+    involved = join_lookup(texts, candidates, ["doc_id"], "left_semi")
     sets = keep(_sketches(involved, similarity), "sets")
-    followers = join_lookup(sets.select("doc_id", "n_shingles"), followers, ["doc_id"], "inner")
 
     def confirm(members: DataFrame) -> DataFrame:
         filled = join_lookup(sets, keep(members, "members"), ["doc_id"], "inner")
         return keep(spanning_links(filled, similarity), "links")
 
-    first = confirm(_tiles_around_pivots(_in_slices(followers, ["pivot"], keep)))
-    reached = first.selectExpr("node as doc_id", "parent as pivot", "true as reached").distinct()
-    attached = F.coalesce("reached", F.col("doc_id") == F.col("pivot"))
-    camps = join_lookup(followers, reached, ["doc_id", "pivot"], rows=first.count())
-    camps = _in_slices(camps.withColumn("attached", attached), ["pivot", "attached"], keep)
-    return first.union(confirm(_tiles_between_camps(keep(camps, "camps"), shared)))
+    sized = join_lookup(sets.select("doc_id", "n_shingles"), candidates, ["doc_id"], "inner")
+    followers = Followers(keep(sized, "followers"))
+    first = confirm(followers.tiles())
+    camps = followers.camps(first, keep)
+    left = join_lookup(sets, keep(camps.unsettled(shared), "unsettled"), ["doc_id"], "left_semi")
+    return first.union(confirm(camps.tiles(_rarest_shingles(left, similarity, keep))))
 
 
-def _pivots(shared: DataFrame) -> DataFrame:
-    """Each document's `pivot`: the one that leads most of its keys.
+def _rarest_shingles(sets: DataFrame, similarity: Similarity, keep: Stage) -> DataFrame:
+    """Entries for each set's rarest shingles, so many that two linked sets must have one in common.
 
-    A key is led by the document whose keys are most widely shared. The choice affects speed only.
+    A link needs some number of a set's shingles. Leaving out one fewer than that, the most
+    frequent, therefore loses no link. A set with too few shared shingles has no entry at all.
     """
-    sized = join_skewed(shared, shared.groupBy("key").count(), ["key"], "inner")
-    weighed = sized.groupBy("doc_id").agg(
-        F.sum("count").alias("weight"), F.explode(F.collect_list("key")).alias("key")
-    )
-    leaders = weighed.groupBy("key").agg(F.max_by("doc_id", "weight").alias("leader"))
-    led = join_skewed(shared, leaders, ["key"], "inner")
-    votes = led.groupBy("doc_id", "leader").count()
-    return votes.groupBy("doc_id").agg(F.max_by("leader", "count").alias("pivot"))
 
+    def index(block: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = flat_bytes(block["shingles"])
+        return _entries(block, data.view(np.int64), np.diff(offsets) // 8)
 
-def _in_slices(followers: DataFrame, group: list[str], keep: Stage) -> DataFrame:
-    """Add the number of `slices` that the row's group needs, and the row's own `slice`."""
-    needed = F.greatest(F.count("*") / SLICE_DOCUMENTS, F.sum("n_shingles") / SLICE_SHINGLES)
-    slices = keep(followers.groupBy(group).agg(F.ceil(needed).alias("slices")), "slices")
-    sliced = join_lookup(followers, slices, group, "inner")
-    return sliced.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+    shingles = sets.select("doc_id", "shingles")
+    entries = map_blocks(shingles, index, _ENTRIES, 8 * MEGABYTE, "shingles")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("keys")
+    shared = with_key_counts(keep(_recurring(entries), "shingles")).groupBy("doc_id").agg(by_rarity)
+    sized = join_shuffled(shared, sets.select("doc_id", "n_shingles"), ["doc_id"], "inner")
+    needed = F.ceil(F.col("n_shingles") * similarity.min_percent / 100)
+    rarest = F.slice("keys", 1, F.greatest(F.size("keys") - needed + 1, F.lit(0)).cast("int"))
+    return keep(sized.select(F.explode(rarest).alias("key"), "doc_id"), "rarest")
 
 
-def _tiles_around_pivots(sliced: DataFrame) -> DataFrame:
-    tiled = sliced.withColumn("tile", F.xxhash64("pivot", "slice")).where("doc_id != pivot")
-    pivots = tiled.selectExpr("tile", "pivot as doc_id", "pivot as label").distinct()
-    return pivots.unionByName(tiled.select("tile", "doc_id"), allowMissingColumns=True)
+def _entries(block: pa.RecordBatch, keys: np.ndarray, counts: np.ndarray | int) -> pa.RecordBatch:
+    """Rows for the keys of a block whose documents have `counts` of them each."""
+    return pa.record_batch(
+        {
+            "key": keys,
+            "doc_id": np.repeat(block["doc_id"].to_numpy(), counts),
+            "tally": block_tallies(keys, np.ones_like(keys)),
+        }
+    )
 
 
-def _tiles_between_camps(camps: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each document joins one tile for every slice of every camp that it shares a key with."""
-    camps = camps.select("doc_id", "slice", F.struct("pivot", "attached", "slices").alias("camp"))
-    count = camps.count()
-    present = join_lookup(shared, camps, ["doc_id"], "inner", rows=count).groupBy("key").agg(
-        F.sort_array(F.collect_set("camp")).alias("camps")
-    )
-    unsettled = present.where("size(camps) > 1 or not camps[0].attached")
-    met = join_skewed(shared, unsettled, ["key"], "inner").select("doc_id", "camps").distinct()
-    others = met.select("doc_id", F.explode("camps").alias("other")).distinct()
-    visits = join_lookup(others, camps, ["doc_id"], "inner", rows=count)
-    visits = visits.where("other != camp or not camp.attached").withColumn(
-        "other_slice", F.explode(F.expr("sequence(0L, other.slices - 1)"))
-    )
-    sides = F.array(F.xxhash64("camp", "slice"), F.xxhash64("other", "other_slice"))
-    label = F.when(F.col("camp.attached"), F.col("camp.pivot"))
-    tile = F.xxhash64(F.sort_array(sides))
-    return visits.select(tile.alias("tile"), "doc_id", label.alias("label"))
+def _recurring(entries: DataFrame) -> DataFrame:
+    return with_key_totals(entries).where("total != 1").select("key", "doc_id")

@@ -7,9 +7,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from panelcast.llm import queries
-from panelcast.llm.dedup import near_copies
+from panelcast.llm.dedup import camps, near_copies
 from panelcast.llm.dedup.components import smallest_reachable
 from panelcast.llm.dedup.minhash import Similarity
+from panelcast.llm.dedup.tiles import spanning_links
 from panelcast.runtime.scratch import stage
 from tests.llm import corpus
 
@@ -77,7 +78,7 @@ def test_groups_of_odd_long_repeated_and_borderline_rows(spark):
 
 
 def test_crowds_chains_and_boilerplate_across_many_tiles(spark, monkeypatch, no_broadcasts):
-    monkeypatch.setattr(near_copies, "SLICE_DOCUMENTS", 24)
+    monkeypatch.setattr(camps, "SLICE_DOCUMENTS", 24)
     chance = random.Random(3)
     original, notice = corpus.prose(4, 150), corpus.prose(5, 60)
     crowd = [edited(original, chance.randint(1, 6), chance) for _ in range(250)]
@@ -90,6 +91,21 @@ def test_crowds_chains_and_boilerplate_across_many_tiles(spark, monkeypatch, no_
     assert found_groups(corpus.rows_frame(spark, texts.items())) == brute_force_groups(texts)
 
 
+def test_a_passage_in_every_document_leaves_the_work_linear(spark, monkeypatch):
+    members = []
+
+    def counted(rows, similarity):
+        members.append(rows.count())
+        return spanning_links(rows, similarity)
+
+    monkeypatch.setattr(near_copies, "spanning_links", counted)
+    notice = corpus.prose(5, 100)
+    texts = {n: f"{corpus.prose(100 + n // 2, 50)} {notice} end{n}" for n in range(600)}
+    groups = found_groups(corpus.rows_frame(spark, texts.items()))
+    assert [component for _, _, component, _ in groups] == [n // 2 * 2 for n in texts]
+    assert sum(members) < 4 * len(texts)
+
+
 def test_components_of_a_long_shuffled_path_take_few_steps(spark):
     nodes = random.Random(4).sample(range(500), 500)
     edges = spark.createDataFrame(list(zip(nodes, nodes[1:])), "node long, parent long")
