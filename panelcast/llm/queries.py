@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,6 @@ from panelcast.llm.privacy.sanitise import with_sensitive_spans
 from panelcast.llm.quality.classifier import QualityModel, fit_quality_model
 from panelcast.llm.quality.language_model import score_texts
 from panelcast.llm.quality.rules import judge_by_host
-from panelcast.llm.support.arrays import binary_array, offsets_of
 from panelcast.llm.support.documents import whole_text
 from panelcast.llm.tokens import byte_bpe, packing
 from panelcast.llm.tokens.tokenizer import with_token_counts
@@ -53,12 +51,11 @@ def byte_bpe_round_trip(
     """Each text's token count, with digests of its ids and of the bytes they decode to."""
     path = _tokenizer_path(tokenizer_folder, "byte_bpe_multi_50k.tiktoken")
     vocabulary = byte_bpe.Vocabulary.read(path)
-    encoded = byte_bpe.with_token_ids(read_table(spark, folder, "documents"), vocabulary)
-    return byte_bpe.with_decoded_bytes(encoded, vocabulary).select(
+    return byte_bpe.with_round_trip(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.arrow_udf(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.expr("length(round_trip.ids) div 4").alias("n_tokens"),
+        F.sha2("round_trip.ids", 256).alias("ids_sha256"),
+        F.sha2("round_trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -172,8 +169,3 @@ def _held_out_of_quality() -> Column:
 
 def _byte_count() -> Column:
     return F.octet_length(whole_text()).cast("long").alias("n_bytes")
-
-
-def _little_endian(token_ids: pa.Array) -> pa.Array:
-    offsets = offsets_of(token_ids.value_lengths().to_numpy())
-    return binary_array(token_ids.flatten().to_numpy().astype("<u4"), offsets)

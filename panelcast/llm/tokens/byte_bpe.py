@@ -25,7 +25,7 @@ from panelcast.llm.tokens.segments import SegmentMemo
 
 # The usual pre-tokenizer of byte-level BPE: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLOCK_BYTES = 16 * MEGABYTE
+BLOCK_BYTES = 8 * MEGABYTE
 
 _SAFE_MARKS = ".,;:!?#*$%&)\""
 
@@ -58,6 +58,23 @@ def with_decoded_bytes(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def with_round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Both steps in one worker: add `round_trip`, with the `ids` and the bytes `decoded` from them.
+
+    The ids are little-endian 32-bit integers, as training shards store them.
+    """
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        packed = arrays.binary_array(ids.values.to_numpy(), ids.offsets.to_numpy())
+        return pa.StructArray.from_arrays([packed, shared.value.decode(ids)], ["ids", "decoded"])
+
+    both = of_texts(spark, there_and_back, "struct<ids binary, decoded binary>", BLOCK_BYTES)
+    return documents.withColumn("round_trip", both)
+
+
 class Vocabulary:
     """Tokens by rank, and for each longer token the pair that merges into it."""
 
