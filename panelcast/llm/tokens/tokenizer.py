@@ -18,7 +18,7 @@ from panelcast.llm.support.arrays import join_lists, list_sums
 from panelcast.llm.support.workers import MEGABYTE, of_texts, text_blocks
 from panelcast.llm.tokens.segments import SegmentMemo
 
-BLOCK_BYTES = 8 * MEGABYTE
+BLOCK_BYTES = 4 * MEGABYTE
 LIBRARY_BATCH_BYTES = 16 * 1024
 
 # The steps before the model in byte-level BPE files, and in lower-cased BPE with word ends.
