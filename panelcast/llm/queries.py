@@ -40,11 +40,18 @@ def packed_pieces(
 
 def packing_layout(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The packed pieces of any documents, with `ids_crc32` in place of their ids."""
-    tokenizer = _tokenizer_path(tokenizer_folder, "word_bpe_49k.json")
-    pieces = packing.token_pieces(documents, tokenizer, END_OF_DOCUMENT)
+    pieces = _token_pieces(documents, tokenizer_folder)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """The packed sequences themselves: their token ids, and where each document starts."""
+    pieces = _token_pieces(read_table(spark, folder, "documents"), tokenizer_folder)
+    return packing.assemble_sequences(packing.pack(pieces))
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
@@ -167,5 +174,10 @@ def _held_out_of_quality() -> Column:
     return _fold(4) == 2
 
 
+def _token_pieces(documents: DataFrame, tokenizer_folder: str | None) -> DataFrame:
+    tokenizer = _tokenizer_path(tokenizer_folder, "word_bpe_49k.json")
+    return packing.token_pieces(documents, tokenizer, END_OF_DOCUMENT)
+
+
 def _byte_count() -> Column:
     return F.octet_length(whole_text()).cast("long").alias("n_bytes")

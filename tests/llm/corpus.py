@@ -9,6 +9,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,4 +82,6 @@ def sample_texts(folder: str) -> dict[int, str | None]:
 
 
 def tokenizer_file(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizer files")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelcast.llm import queries
+from panelcast.llm.__main__ import main
 from panelcast.llm.tokens import packing
 from panelcast.llm.tokens.best_two_fit import best_two_fit
 from tests.llm import corpus
@@ -116,3 +117,14 @@ def test_query_packs_the_sample_corpus_tightly(spark, sample_folder):
     filled = sequence_lengths(rows, 2048)
     assert sum(filled) == sum(map(len, ids.values()))
     assert len(filled) <= 1.02 * math.ceil(sum(filled) / 2048)
+
+
+def test_the_command_line_writes_training_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelcast.llm.__main__.build_session", lambda *_: spark)
+    corpus.frame(spark, ["one two", "three"]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["training_sequences", str(tmp_path), str(tmp_path / "sequences")])
+
+    (sequence,) = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    expected = [*library_ids(TOKENIZER, "one two"), 0, *library_ids(TOKENIZER, "three"), 0]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == expected
+    assert (sequence.doc_ids, sequence.offsets) == ([0, 1], [0, 3])
