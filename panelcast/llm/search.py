@@ -17,8 +17,8 @@ from panelcast.llm.support.workers import prepare_workers
 from panelcast.operators.ordering import top_k
 
 # A task holds one block of queries and one of candidates, each with about so many components.
-BLOCK_COMPONENTS = 1 << 19
-MAX_BLOCK_QUERIES = 4096
+BLOCK_COMPONENTS = 1 << 21
+MAX_BLOCK_QUERIES = 16_384
 # The leading directions that hold this share of the candidates' squared length are summed first.
 HEAD_ENERGY = 0.9
 
@@ -59,7 +59,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     width = max(width or 1, query_width or 1)
     block_rows = max(BLOCK_COMPONENTS // width, 1)
     query_blocks = max(math.ceil(query_count / min(block_rows, MAX_BLOCK_QUERIES)), 1)
-    candidate_blocks = max(math.ceil(count / block_rows), 1)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    candidate_blocks = math.ceil(max(count / block_rows, cores / query_blocks))
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         query_ids, vectors = _matrix(asking, width)
