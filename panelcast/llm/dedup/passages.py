@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,16 @@ _FRAGMENTS = pa.schema(
 )
 
 
+class _Match(NamedTuple):
+    """A fragment that is known to be repeated, and so needs no content."""
+
+    shard: int
+    doc_id: int
+    start: int
+    end: int
+    content: None = None
+
+
 def with_repeated_spans(documents: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     """Add `spans`: the maximal runs of bytes that lie in a repeated string of `length` bytes.
 
@@ -117,7 +128,7 @@ def _candidate_runs(texts: DataFrame, length: int, keep: Stage) -> DataFrame:
 
 def _cut(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text", _SCAN_BYTES):
-        fragments = _block_fragments(block.sort_by("doc_id"), length)
+        fragments = _with_matches_joined(_block_fragments(block.sort_by("doc_id"), length))
         while rows := list(islice(fragments, _FRAGMENT_ROWS)):
             yield pa.record_batch(list(zip(*rows)), schema=_FRAGMENTS)
 
@@ -142,11 +153,28 @@ def _block_fragments(block: pa.RecordBatch, length: int) -> Iterator[tuple]:
 
     for doc_id, text, runs in zip(block["doc_id"].to_pylist(), block["text"], block["runs"]):
         content = text.as_py()
-        fields = (field.to_numpy().tolist() for field in runs.values.flatten())
-        for start, windows, shard in zip(*fields):
+        fields = map(runs.values.field, ("start", "windows", "shard"))
+        for start, windows, shard in zip(*(field.to_numpy().tolist() for field in fields)):
             yield from send(shard, doc_id, start, content[start : start + windows + length - 1])
 
 
+def _with_matches_joined(fragments: Iterable[tuple]) -> Iterator[tuple]:
+    """Known matches that overlap become one row, however many windows they have."""
+    held = None
+    for fragment in fragments:
+        shard, doc_id, start, end, content = fragment
+        if content is not None:
+            yield fragment
+        elif held and held.doc_id == doc_id and start <= held.end:
+            held = _Match(shard, doc_id, held.start, end)
+        else:
+            if held:
+                yield held
+            held = _Match(shard, doc_id, start, end)
+    if held:
+        yield held
+
+
 def _match(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The repeated stretches of fragments that come by shard; negative shards are known matches."""
     index, indexed_shard = None, None
@@ -180,9 +208,10 @@ def _match_batch(index: SuffixIndex, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _unite(matches: DataFrame) -> DataFrame:
-    """Per document, its matches as `spans`. Matches that start later also end later."""
+    """Per document, its matches as `spans`; those that overlap, nest or touch become one."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    opens = F.col("start") > F.lag("end", 1, -1).over(in_order)
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("start") > reached
     numbered = matches.withColumn("span", F.count_if(opens).over(in_order))
     bounds = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     spans = numbered.groupBy("doc_id", "span").agg(bounds.alias("bounds"))

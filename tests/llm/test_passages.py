@@ -92,6 +92,13 @@ def test_frequent_anchors_and_many_small_shards_change_nothing(spark, monkeypatc
     assert found_spans(documents, 50) == brute_force_spans(texts, 50)
 
 
+def test_a_long_periodic_stretch_under_a_frequent_anchor_travels_as_a_few_rows():
+    run = {"start": 0, "windows": 1901, "shard": passages._BY_WINDOW}
+    block = pa.record_batch({"doc_id": [7], "text": [b"ab" * 1000], "runs": [[run]], "shards": [9]})
+    (rows,) = passages._cut([block], 100)
+    assert (rows["start"].to_pylist(), rows["end"].to_pylist()) == ([0, 1, 2], [100, 101, 2000])
+
+
 def test_removal_takes_whole_characters_and_updates_the_length(spark):
     middle = corpus.prose(4, 40)
     texts = [f"é{middle}é", f"start ĩ{middle}è end", middle, None]
