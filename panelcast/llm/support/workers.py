@@ -39,6 +39,12 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Give back what the allocators hold unused. Workers are reused, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def blocks(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -46,6 +52,7 @@ def blocks(
 
     A larger row is a block of its own.
     """
+    release_memory()
     held, room = [], max_bytes
     for batch in batches:
         ends = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from panelcast.llm.support.arrays import WHITE_SPACE, binary_array, byte_set, flat_bytes
-from panelcast.llm.support.workers import MEGABYTE
+from panelcast.llm.support.workers import MEGABYTE, release_memory
 
 MEMO_BYTES = 64 * MEGABYTE
 
@@ -53,8 +53,7 @@ class SegmentMemo:
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The answer for each segment in order, and each text's offset among them."""
-        # The memo is copied as it grows, and Arrow would hold on to every size it has had.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         if self._marks is None:
             segments, offsets = texts.cast(pa.string()), np.arange(len(texts) + 1)
         else:
