@@ -48,15 +48,15 @@ _OUTCOME = pa.struct({"spans": pa.list_(_SPAN), "masked": pa.string()})
 class Policy:
     """From which disclosure a term is generalised to its class, and from which it is removed.
 
-    A term goes with an entity if it stands within `reach` terms of it. The two must do so in
-    `min_texts` different texts, since any rare word seems to reveal what it happens to stand
-    beside.
+    A term goes with an entity if it stands within `reach` terms of it in `min_texts` different
+    texts. One text catches a rare name that is mentioned once, at the price of the odd rare word
+    that merely stands nearby; more texts spare those words.
     """
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
     reach: int = 10
-    min_texts: int = 3
+    min_texts: int = 1
 
 
 def with_sensitive_spans(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from panelcast.llm import queries
 from panelcast.llm.privacy.patterns import KINDS, find_personal_data
-from panelcast.llm.privacy.sanitise import sanitise, with_sensitive_spans
+from panelcast.llm.privacy.sanitise import Policy, sanitise, with_sensitive_spans
 from tests.llm import corpus
 
 PLAIN_PATTERNS = {
@@ -60,13 +60,19 @@ def test_terms_are_masked_by_how_much_they_disclose(spark, no_broadcasts):
     alone = "Unrepeated words beside 10.0.0.1"
     others = [*["the town of Tarnby"] * 4, *["a baker far off"] * 40, *["the rest of it"] * 349]
     texts = [*about, alone, alone, alone, *others]
-    masked = {row.doc_id: row.text for row in sanitise(corpus.frame(spark, texts)).collect()}
+    masked = dict(sanitise(corpus.frame(spark, texts), Policy(min_texts=3)).collect())
     assert masked[1] == "[REDACTED], the baker of [NAME]: [EMAIL] note1"
     assert masked[0].endswith(" far [REDACTED]")
     assert masked[4] == "Unrepeated words beside [IP]"
     assert [masked[doc_id] for doc_id in range(7, 400)] == others
 
 
+def test_by_default_a_name_that_occurs_once_beside_an_address_is_removed(spark):
+    texts = ["write to Quillfeather at q@example.org", *["write to us at Tarnby"] * 50]
+    masked = dict(sanitise(corpus.frame(spark, texts)).collect())
+    assert masked == dict(enumerate(["write to [REDACTED] at [EMAIL]", *texts[1:]]))
+
+
 def test_an_entity_in_every_document_discloses_nothing_and_overlaps_are_masked_once(spark):
     texts = [f"call +4222222222222 now {n}" for n in range(4)]
     masked = sorted(row.text for row in sanitise(corpus.frame(spark, texts)).collect())
@@ -78,7 +84,7 @@ def test_spans_of_odd_long_and_repeated_rows(spark):
     rows = [*enumerate([*corpus.ODD_TEXTS, f"{corpus.prose(1, 40_000)} {contact}"])]
     rows += [(99, contact), (99, contact), (None, contact)]
     documents = corpus.with_clashing_columns(corpus.rows_frame(spark, rows), "terms", "outcome")
-    found = with_sensitive_spans(documents)
+    found = with_sensitive_spans(documents, Policy(min_texts=3))
     assert found.columns == documents.columns
     assert Counter((row.doc_id, *map(tuple, row.spans)) for row in found.collect()) == Counter(
         (doc_id, *plain_spans(text or "")) for doc_id, text in rows
