@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.support import arrays
 
 SHARD_GRAMS = 50_000
+SHARDS_PER_CORE = 4
 
 # Stands before a text as its first context, and after it as its end. UTF-8 never uses this byte.
 _BOUNDARY = b"\xff"
@@ -44,7 +45,8 @@ def with_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     """Add `log10` to distinct grams (`key`) with their training `count`, which may be 0."""
     if not _SUBTREE_DEPTH <= depth <= 6:
         raise ValueError("the depth must be 2 to 6 bytes")
-    shards = grams.count() // SHARD_GRAMS + 1
+    context = grams.sparkSession.sparkContext
+    shards = max(grams.count() // SHARD_GRAMS, SHARDS_PER_CORE * context.defaultParallelism)
     latest = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(0xFFFF)
     subtrees = grams.withColumn("shard", F.pmod(F.hash(latest), F.lit(shards))).groupBy("shard")
 
@@ -56,7 +58,7 @@ def with_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
         share_of_crown, "nodes long, zeros double, ones double, log_children double"
     )
     totals = shares.groupBy("nodes").sum(*_Level._fields[1:]).toArrow().sort_by("nodes")
-    crown = grams.sparkSession.sparkContext.broadcast(_Level(*(c.to_numpy() for c in totals)))
+    crown = context.broadcast(_Level(*(c.to_numpy() for c in totals)))
 
     def weigh(shard: pa.Table) -> pa.Table:
         decisions = (_Decision(shard, depth, bit) for bit in range(8))
