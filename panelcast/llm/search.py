@@ -6,6 +6,7 @@ The bounds are those of LEMP (Teflioudi et al., 2015) and FEXIPRO (Li et al., 20
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +15,22 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.support.documents import identified
 from panelcast.llm.support.workers import prepare_workers
+from panelcast.operators.joins import join_shuffled
 from panelcast.operators.ordering import top_k
+from panelcast.runtime.scratch import stage, workspace
 
 # A task holds one block of queries and one of candidates, each with about so many components.
 BLOCK_COMPONENTS = 1 << 21
 MAX_BLOCK_QUERIES = 16_384
 # The leading directions that hold this share of the candidates' squared length are summed first.
 HEAD_ENERGY = 0.9
+# Each wave multiplies the number of candidates searched so far by this.
+WAVE_GROWTH = 8
 
 _MATCHES = "query_id long, vec_id long, score long"
 _STEP_CANDIDATES = 256
+# Lengths are below 2^31, so there are at most about 2,000 tiers of length.
+_TIERS_PER_DOUBLING = 64
 _MAX_SQUARED_LENGTH = 2.0**62
 # Far more than the rounding error of a bound, as a share of the product of the two lengths.
 _SLACK = 1e-9
@@ -51,29 +58,83 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     query's own id is skipped, ties go to the smaller id, and a shorter vector is padded with zeros.
     A query gets all candidates if they are fewer than `k`, so an empty side gives no rows.
 
-    Neither side is broadcast. Both are dealt into blocks by id, and each pair of blocks is a task.
+    Candidates are searched in growing waves, longest first. A query takes its k-th match so far
+    into a wave and gets back only better ones. It retires once no vector left is long enough.
     """
-    prepare_workers(queries.sparkSession)
-    query_count, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    count, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width = max(width or 1, query_width or 1)
-    block_rows = max(BLOCK_COMPONENTS // width, 1)
-    query_blocks = max(math.ceil(query_count / min(block_rows, MAX_BLOCK_QUERIES)), 1)
+    spark = queries.sparkSession
+    prepare_workers(spark)
+    with workspace(spark, "search") as keep:
+        asking = keep(_with_length(queries), "queries")
+        offered = keep(_with_length(candidates), "candidates")
+        width = asking.union(offered).agg(F.max(F.size("vector"))).first()[0] or 1
+
+        best = asking.limit(0).selectExpr("0L as query_id", "0 as rank", "vec_id", "0L as score")
+        for wave, longest in _waves(offered, _block_rows(width)):
+            hopeful = keep(_hopeful_queries(asking, best, k, longest), "hopeful")
+            if hopeful.isEmpty():
+                break
+            matches = _search_wave(hopeful, wave, width, k).unionByName(best.drop("rank"))
+            best = keep(top_k(matches, ["query_id"], [F.desc("score"), F.asc("vec_id")], k), "best")
+        return stage(best.select("query_id", "rank", "vec_id", "score"), "matches")
+
+
+def _with_length(vectors: DataFrame) -> DataFrame:
+    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return vectors.select("vec_id", "vector", F.sqrt(squared).alias("length"))
+
+
+def _block_rows(width: int) -> int:
+    return max(BLOCK_COMPONENTS // width, 1)
+
+
+def _waves(candidates: DataFrame, first_size: int) -> Iterator[tuple[DataFrame, float]]:
+    """The candidates of each wave, and a length that neither they nor later ones exceed.
+
+    A histogram of length tiers stands in for a sort. Within its tier a vector takes its place by a
+    hash, so waves have their planned sizes however many vectors are equally long.
+    """
+    tier = F.floor(_TIERS_PER_DOUBLING * F.log2(F.col("length") + 1))
+    tiered = candidates.withColumn("tier", tier)
+    tiers = tiered.groupBy("tier").agg(F.count("*").alias("size"), F.max("length").alias("longest"))
+    tiers = tiers.toArrow().sort_by([("tier", "descending")])
+    sizes = tiers["size"].to_numpy()
+    ends = np.cumsum(sizes)
+    bounds = candidates.sparkSession.createDataFrame(tiers.append_column("first", [ends - sizes]))
+    placed = tiered.join(F.broadcast(bounds), "tier")
+    place = F.col("first") + F.pmod(F.xxhash64("tier", "vec_id"), "size")
+
+    start, stop = 0, first_size
+    while start < sizes.sum():
+        longest = tiers["longest"][ends.searchsorted(start, "right")].as_py()
+        yield placed.where(place.between(start, stop - 1)).select("vec_id", "vector"), longest
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _hopeful_queries(queries: DataFrame, best: DataFrame, k: int, longest: float) -> DataFrame:
+    """The queries whose k-th match a vector up to `longest` could beat, with that match."""
+    kth = best.where(F.col("rank") == k)
+    kth = kth.selectExpr("query_id as vec_id", "vec_id as kth_id", "score as kth_score")
+    rows = join_shuffled(queries, kth, ["vec_id"]).fillna({"kth_id": 0})
+    rows = rows.withColumn("kth_score", F.coalesce("kth_score", F.lit(_NO_SCORE)))
+    return rows.where(F.col("length") * longest * (1 + _SLACK) >= F.col("kth_score")).drop("length")
+
+
+def _search_wave(queries: DataFrame, candidates: DataFrame, width: int, k: int) -> DataFrame:
+    """Neither side is broadcast. Both are dealt into blocks, and each pair of blocks is a task."""
+    block_rows = _block_rows(width)
+    query_blocks = math.ceil(queries.count() / min(block_rows, MAX_BLOCK_QUERIES))
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = math.ceil(max(count / block_rows, cores / query_blocks))
+    candidate_blocks = math.ceil(max(candidates.count() / block_rows, cores / query_blocks))
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        query_ids, vectors = _matrix(asking, width)
-        scores, found = _search(query_ids, vectors, *_matrix(offered, width), k)
-        filled = scores != _NO_SCORE
-        asked = np.repeat(query_ids, filled.sum(axis=1))
-        return pa.table({"query_id": asked, "vec_id": found[filled], "score": scores[filled]})
+        leaders = _Leaders(asking, k)
+        if len(asking) and len(offered):
+            _search(leaders, _matrix(asking, width), _ids(offered), _matrix(offered, width))
+        return leaders.new_matches()
 
     asking = _tiles(queries, _own(query_blocks), _every(candidate_blocks))
     offered = _tiles(candidates, _every(query_blocks), _own(candidate_blocks))
-    best = asking.cogroup(offered).applyInArrow(search_tile, _MATCHES)
-    ranked = top_k(best, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return asking.cogroup(offered).applyInArrow(search_tile, _MATCHES)
 
 
 def _own(blocks: int) -> Column:
@@ -85,56 +146,78 @@ def _every(blocks: int) -> Column:
 
 
 def _tiles(vectors: DataFrame, query_block: Column, candidate_block: Column):
-    dealt = vectors.select(
-        F.col("vec_id").alias("id"),
-        F.col("vector").alias("components"),
-        query_block.alias("query_block"),
-        candidate_block.alias("candidate_block"),
-    )
-    return dealt.groupBy("query_block", "candidate_block")
+    blocks = query_block.alias("query_block"), candidate_block.alias("candidate_block")
+    return vectors.select("*", *blocks).groupBy("query_block", "candidate_block")
+
+
+def _ids(block: pa.Table) -> np.ndarray:
+    return block["vec_id"].to_numpy()
 
 
-def _matrix(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    lists = block["components"].combine_chunks()
+def _matrix(block: pa.Table, width: int) -> np.ndarray:
+    lists = block["vector"].combine_chunks()
     matrix = np.zeros((len(lists), width), np.int64)
     present = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
     matrix[present] = lists.flatten().to_numpy()
-    return block["id"].to_numpy(), matrix
+    return matrix
+
+
+class _Leaders:
+    """The `k` best matches of a block's queries, falling. Each starts as the k-th match so far."""
+
+    def __init__(self, queries: pa.Table, k: int):
+        self.query_ids = _ids(queries)
+        self._kth_scores = queries["kth_score"].to_numpy()[:, None]
+        self._kth_ids = queries["kth_id"].to_numpy()[:, None]
+        self.scores = np.repeat(self._kth_scores, k, axis=1)
+        self._ids = np.repeat(self._kth_ids, k, axis=1)
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in scored candidates, each for the query in one of `rows`."""
+        last_scores, k = self.scores[rows, -1], self.scores.shape[1]
+        better = np.where(scores == last_scores, ids < self._ids[rows, -1], scores > last_scores)
+        better &= ids != self.query_ids[rows]
+        changed = np.unique(rows[better])
+        rows = np.concatenate([np.repeat(changed, k), rows[better]])
+        ids = np.concatenate([self._ids[changed].ravel(), ids[better]])
+        scores = np.concatenate([self.scores[changed].ravel(), scores[better]])
+        order = np.lexsort((ids, ~scores, rows))
+        best = order[rows[order].searchsorted(changed)[:, None] + np.arange(k)]
+        self.scores[changed], self._ids[changed] = scores[best], ids[best]
+
+    def new_matches(self) -> pa.Table:
+        new = (self.scores != self._kth_scores) | (self._ids != self._kth_ids)
+        asked = np.repeat(self.query_ids, new.sum(axis=1))
+        return pa.table({"query_id": asked, "vec_id": self._ids[new], "score": self.scores[new]})
 
 
 def _search(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` best scores of each query, falling, and the ids that reach them.
+    leaders: _Leaders, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray
+) -> None:
+    """Offer the leaders every candidate that could be among them.
 
     Candidates are visited by falling length. A query retires once its length times theirs is below
     its k-th score. Until then, a candidate is scored only if its bound reaches that score.
     """
-    scores = np.full((len(queries), k), _NO_SCORE)
-    found = np.zeros_like(scores)
-    if len(candidates) == 0:
-        return scores, found
     query_lengths, lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(candidates, axis=1)
     directions = _leading_directions(candidates)
     query_heads, heads = _shortened(queries, directions), _shortened(candidates, directions)
+    pairs_at_once = _block_rows(queries.shape[1])
 
     by_length = np.argsort(-lengths)
     for start in range(0, len(candidates), _STEP_CANDIDATES):
         step = by_length[start : start + _STEP_CANDIDATES]
         reach = query_lengths * lengths[step[0]]
-        needed = scores[:, -1] - _SLACK * reach
+        needed = leaders.scores[:, -1] - _SLACK * reach
         active = np.flatnonzero(reach >= needed)
         if len(active) == 0:
             break
-        hopeful = query_heads[active] @ heads[step].T >= needed[active, None]
-        hopeful &= query_ids[active, None] != ids[step]
-        for row in np.flatnonzero(hopeful.any(axis=1)):
-            query, chosen = active[row], step[hopeful[row]]
-            all_scores = np.concatenate([scores[query], candidates[chosen] @ queries[query]])
-            all_ids = np.concatenate([found[query], ids[chosen]])
-            best = np.lexsort((all_ids, ~all_scores))[:k]
-            scores[query], found[query] = all_scores[best], all_ids[best]
-    return scores, found
+        hopeful = np.flatnonzero(query_heads[active] @ heads[step].T >= needed[active, None])
+        for first in range(0, len(hopeful), pairs_at_once):
+            row, column = np.divmod(hopeful[first : first + pairs_at_once], len(step))
+            asking, chosen = active[row], step[column]
+            scores = np.einsum("ij,ij->i", queries[asking], candidates[chosen])
+            leaders.offer(asking, ids[chosen], scores)
 
 
 def _leading_directions(candidates: np.ndarray) -> np.ndarray:

@@ -42,6 +42,30 @@ def test_pruning_loses_nothing_among_uneven_lengths_and_ties(spark, monkeypatch,
     assert sorted(map(tuple, found.collect())) == brute_force(integers, range(0, 1500, 50), 10)
 
 
+def test_short_vectors_are_never_dealt_once_every_query_has_retired(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_COMPONENTS", 40)
+    searched, search_wave = [], search._search_wave
+
+    def record(asking, wave, *settings):
+        searched.append(wave.count())
+        return search_wave(asking, wave, *settings)
+
+    monkeypatch.setattr(search, "_search_wave", record)
+    integers = {n: [1000 + n, n] if n < 20 else [1 + n % 7, n % 3] for n in range(2000)}
+    vectors = spark.createDataFrame(list(integers.items()), "vec_id long, vector array<long>")
+    found = search.top_inner_products(vectors.where("vec_id % 500 = 0"), vectors).collect()
+    assert sorted(map(tuple, found)) == brute_force(integers, range(0, 2000, 500), 10)
+    assert searched == [20]
+
+
+def test_equal_vectors_in_several_waves_tie_to_the_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_COMPONENTS", 10)
+    integers = {n: [3, -4] for n in range(-50, 150)}
+    vectors = spark.createDataFrame(list(integers.items()), "vec_id long, vector array<long>")
+    found = search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors).collect()
+    assert sorted(map(tuple, found)) == brute_force(integers, range(-50, 150, 50), 10)
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     usable = [(0, [1.0, -0.25]), (-1, [0.5]), (2, []), (3, [-1.0, 2.0, 3.0])]
     unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30])]
