@@ -12,6 +12,7 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.quality.features import FEATURES, text_features
-from panelcast.llm.support.arrays import binary_array
+from panelcast.llm.support.arrays import binary_array, scramble
 from panelcast.llm.support.workers import of_texts
 
 log = logging.getLogger(__name__)
@@ -67,19 +68,28 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on up to `max_examples` documents of each kind, drawn evenly by a hash of their ids.
 
-    Only their features are collected. Without two examples of each kind nothing is known to be
-    bad, and the model accepts every text that has a word.
+    Only their features are collected. The prior is estimated over all unlabelled documents, in two
+    halves that a hash of the features parts. Unless each half has an example of each kind nothing
+    is known to be bad, and the model accepts every text that has a word.
     """
-    model = fit_features(*(_sample_features(side, max_examples) for side in (trusted, unlabelled)))
+    examples = (_sample_features(side, max_examples) for side in (trusted, unlabelled))
+    model = fit_features(*examples, partial(_corpus_rank_counts, unlabelled))
     log.info("an estimated %.1f%% of the unlabelled text is good", 100 * model.prior)
     return model
 
 
-def fit_features(trusted: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    if min(len(trusted), len(unlabelled)) < 2:
+def fit_features(
+    trusted: np.ndarray,
+    unlabelled: np.ndarray,
+    rank_counts: Callable[[_Ranking], np.ndarray] | None = None,
+) -> QualityModel:
+    """Fit on examples. If `unlabelled` is a sample, `rank_counts` ranks all that it stands for."""
+    if any(len(set(_halves(side))) < 2 for side in (trusted, unlabelled)):
         nothing = np.zeros(len(FEATURES) - 1)
         return QualityModel(nothing, nothing, np.concatenate([[10.0], nothing, nothing]), 1.0)
-    prior = _estimate_prior(*_out_of_sample_scores(trusted, unlabelled))
+    ranking = _Ranking(trusted, unlabelled)
+    mixture = rank_counts(ranking) if rank_counts else ranking.counts(ranking.ranks(unlabelled))
+    prior = _estimate_prior(ranking.counts(ranking.ranks(trusted)), mixture)
     return QualityModel(*_fit(_non_negative_risk(prior), trusted, unlabelled), prior)
 
 
@@ -89,16 +99,44 @@ def _fit(objective: _Objective, trusted: np.ndarray, unlabelled: np.ndarray) ->
     return low, high, _minimise(objective, *sides)
 
 
-def _out_of_sample_scores(trusted: np.ndarray, unlabelled: np.ndarray) -> list[np.ndarray]:
-    """Rank each half of the examples by a model of the other; a model flatters its own."""
-    scores = [np.zeros(len(trusted)), np.zeros(len(unlabelled))]
-    for half in (0, 1):
-        examples = trusted[half::2], unlabelled[half::2]
-        low, high, weights = _fit(_trusted_against_unlabelled, *examples)
-        for features, found in zip((trusted, unlabelled), scores):
-            logits = _deviations(features[1 - half :: 2], low, high) @ weights
-            found[1 - half :: 2] = logits - weights[0]
-    return scores
+class _Ranking:
+    """Ranks texts by how many of the trusted examples' scores they reach.
+
+    A model flatters its own examples, so each half of the texts is scored by a model of the other.
+    """
+
+    def __init__(self, trusted: np.ndarray, unlabelled: np.ndarray):
+        sides = trusted, unlabelled
+        others = ([side[_halves(side) != half] for side in sides] for half in (0, 1))
+        self._models = [_fit(_trusted_against_unlabelled, *examples) for examples in others]
+        self._thresholds = np.unique(self._scores(trusted))
+
+    def ranks(self, features: np.ndarray) -> np.ndarray:
+        return self._thresholds.searchsorted(self._scores(features), "right")
+
+    def counts(self, ranks: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(ranks, weights, len(self._thresholds) + 1)
+
+    def _scores(self, features: np.ndarray) -> np.ndarray:
+        """Rounded, so that equal texts tie whatever block they are scored in."""
+        logits = [
+            _deviations(features, low, high) @ weights - weights[0]
+            for low, high, weights in self._models
+        ]
+        return np.choose(_halves(features), logits).round(9)
+
+
+def _halves(features: np.ndarray) -> np.ndarray:
+    hashes = scramble(features.view(np.uint64).sum(axis=1))
+    return (hashes >> np.uint64(63)).astype(np.int64)
+
+
+def _corpus_rank_counts(documents: DataFrame, ranking: _Ranking) -> np.ndarray:
+    """How many documents have each rank; there is about one rank per trusted example."""
+    spark = documents.sparkSession
+    rank = of_texts(spark, lambda texts: pa.array(ranking.ranks(text_features(texts))), "long")
+    counted = documents.select(rank.alias("rank")).groupBy("rank").count().toArrow()
+    return ranking.counts(counted["rank"].to_numpy(), counted["count"].to_numpy())
 
 
 def _sample_features(documents: DataFrame, max_examples: int) -> np.ndarray:
@@ -142,16 +180,13 @@ def _non_negative_risk(prior: float) -> _Objective:
 
 
 def _estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of unlabelled scores above a threshold, relative to that of trusted ones.
+    """From counts by rank: the share of unlabelled texts that reach a rank, relative to trusted.
 
-    Every threshold overstates the prior, so the one with the lowest upper confidence bound is used.
+    Every rank overstates the prior, so the one with the lowest upper confidence bound is used.
     """
-    thresholds = np.unique(trusted)
-    shares = [
-        1 - np.searchsorted(np.sort(scores), thresholds) / len(scores)
-        for scores in (trusted, unlabelled)
-    ]
-    margin = sum(math.sqrt(math.log(40) / (2 * len(scores))) for scores in (trusted, unlabelled))
+    sides = trusted, unlabelled
+    shares = [np.cumsum(counts[::-1]) / counts.sum() for counts in sides]
+    margin = sum(math.sqrt(math.log(40) / (2 * counts.sum())) for counts in sides)
     best = np.argmin((shares[1] + margin) / shares[0])
     return min(float(shares[1][best] / shares[0][best]), 1.0)
 

@@ -44,6 +44,16 @@ def test_the_prior_and_the_labels_are_found_without_a_bad_example(prior):
         assert model.score(text_features(pa.array(list(map(junk, range(7000, 7100)))))).max() < 0.7
 
 
+def test_the_prior_counts_the_documents_outside_the_sample(spark):
+    ids = spark.range(900).orderBy(F.pmod(F.xxhash64("id"), F.lit(2**52))).toArrow()["id"]
+    # The ids that are drawn first get half junk, and all others good texts.
+    drawn = [junk(seed // 2) if seed % 2 else corpus.prose(seed, 150) for seed in range(400)]
+    mixture = corpus.rows_frame(spark, zip(ids.to_pylist(), drawn + good_texts(range(1000, 1500))))
+    trusted = corpus.frame(spark, good_texts(range(2000, 2300)))
+    model = classifier.fit_quality_model(trusted, mixture, max_examples=300)
+    assert model.prior == pytest.approx(700 / 900, abs=0.03)
+
+
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
     texts = [text or "" for text in [*corpus.ODD_TEXTS, "x y x y x", "y x y"]]
     together = text_features(pa.array(texts))
