@@ -6,13 +6,15 @@ children. Given the training counts, the next bit's probability is then a mixtur
 at all depths of its context.
 
 The counts come as grams: a byte and the `depth` bytes before it in one number, latest byte highest.
-Grams are dealt out by their two latest context bytes, so a task holds whole subtrees. Only the two
-levels above those are collected; they have at most 257 * 255 nodes whatever the corpus.
+Grams are dealt out by their three latest context bytes, so a task holds whole subtrees. The level
+above them, the branches, is summed by a shuffle and joined back. Only the crown above that is
+collected; it has at most 256 * 255 nodes whatever the corpus.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.support import arrays
+from panelcast.operators.joins import join_shuffled
+from panelcast.runtime.scratch import Stage
 
 SHARD_GRAMS = 50_000
 SHARDS_PER_CORE = 4
 
 # Stands before a text as its first context, and after it as its end. UTF-8 never uses this byte.
 _BOUNDARY = b"\xff"
-_SUBTREE_DEPTH = 2
+_SUBTREE_DEPTH = 3
+_LEVEL = "nodes long, zeros double, ones double, log_children double"
 
 
 def text_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,31 +46,44 @@ def text_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[wanted[:-7]].view(np.int64), offsets - 7 * np.arange(len(offsets))
 
 
-def with_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
+def with_log_probabilities(grams: DataFrame, depth: int, keep: Stage) -> DataFrame:
     """Add `log10` to distinct grams (`key`) with their training `count`, which may be 0."""
-    if not _SUBTREE_DEPTH <= depth <= 6:
+    if not 2 <= depth <= 6:
         raise ValueError("the depth must be 2 to 6 bytes")
     context = grams.sparkSession.sparkContext
     shards = max(grams.count() // SHARD_GRAMS, SHARDS_PER_CORE * context.defaultParallelism)
-    latest = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(0xFFFF)
-    subtrees = grams.withColumn("shard", F.pmod(F.hash(latest), F.lit(shards))).groupBy("shard")
-
-    def share_of_crown(shard: pa.Table) -> pa.Table:
-        parts = [_Decision(shard, depth, bit).level._asdict() for bit in range(8)]
-        return pa.concat_tables(map(pa.table, parts))
-
-    shares = subtrees.applyInArrow(
-        share_of_crown, "nodes long, zeros double, ones double, log_children double"
-    )
-    totals = shares.groupBy("nodes").sum(*_Level._fields[1:]).toArrow().sort_by("nodes")
-    crown = context.broadcast(_Level(*(c.to_numpy() for c in totals)))
-
-    def weigh(shard: pa.Table) -> pa.Table:
-        decisions = (_Decision(shard, depth, bit) for bit in range(8))
-        log10 = sum(np.log10(decision.finish(crown.value)) for decision in decisions)
+    latest = F.shiftright(F.col("key") % 256**depth, 8 * (depth - _subtree_depth(depth)))
+    subtrees = grams.withColumn("shard", F.pmod(F.xxhash64(latest), F.lit(shards))).groupBy("shard")
+
+    def share_of_branches(shard: pa.Table) -> pa.Table:
+        levels = (_Decision(shard, depth, bit).level for bit in range(8))
+        share = pa.Table.from_batches([level.as_batch() for level in levels])
+        return share.append_column("shard", pa.repeat(shard["shard"][0], len(share)))
+
+    def share_of_crown(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_Level.of(batch).weigh().above.as_batch() for batch in batches)
+
+    shares = keep(subtrees.applyInArrow(share_of_branches, f"{_LEVEL}, shard long"), "shares")
+    branches = keep(_summed(shares), "branches")
+    crown = _summed(branches.mapInArrow(share_of_crown, _LEVEL))
+    shared_crown = context.broadcast(_Level.of(crown.toArrow()))
+
+    def weigh(shard: pa.Table, its_branches: pa.Table) -> pa.Table:
+        upper = _Level.of(its_branches), shared_crown.value
+        log10 = sum(np.log10(_Decision(shard, depth, bit).finish(*upper)) for bit in range(8))
         return pa.table({"key": shard["key"], "count": shard["count"], "log10": log10})
 
-    return subtrees.applyInArrow(weigh, "key long, count long, log10 double")
+    # A branch has at most 256 children, and so is sent to at most 256 shards.
+    sent = join_shuffled(shares.select("shard", "nodes"), branches, ["nodes"]).groupBy("shard")
+    return subtrees.cogroup(sent).applyInArrow(weigh, "key long, count long, log10 double")
+
+
+def _subtree_depth(depth: int) -> int:
+    return min(depth, _SUBTREE_DEPTH)
+
+
+def _summed(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("nodes").agg(*(F.sum(name).alias(name) for name in _Level._fields[1:]))
 
 
 class _Level(NamedTuple):
@@ -76,6 +94,35 @@ class _Level(NamedTuple):
     ones: np.ndarray
     log_children: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> _Level:
+        rows = rows.sort_by("nodes")
+        return cls(*(rows[name].to_numpy() for name in cls._fields))
+
+    def as_batch(self) -> pa.RecordBatch:
+        return pa.record_batch(self._asdict())
+
+    def only(self, nodes: np.ndarray) -> _Level:
+        places = self.nodes.searchsorted(nodes)
+        return _Level(*(column[places] for column in self))
+
+    def weigh(self) -> _Weighing:
+        log_own = _log_block_probability(self.zeros, self.ones)
+        log_sum = np.logaddexp(log_own, self.log_children)
+        opens = arrays.differs_from_previous(self.nodes >> 8)
+        parent = np.cumsum(opens) - 1
+        parts = self.zeros, self.ones, log_sum - math.log(2)
+        above = _Level(self.nodes[opens] >> 8, *(np.bincount(parent, part) for part in parts))
+        return _Weighing(np.exp(log_own - log_sum), parent, above)
+
+
+class _Weighing(NamedTuple):
+    """Per node, the posterior weight of its own estimate and its parent's place `above`."""
+
+    own_weight: np.ndarray
+    parent: np.ndarray
+    above: _Level
+
 
 class _Decision:
     """One bit of each of a shard's grams, with its probability mixed from the leaves upwards."""
@@ -91,15 +138,18 @@ class _Decision:
 
         # A leaf has only its estimate, so it is treated as its own child.
         self.level = _Level(leaves, zeros, ones, _log_block_probability(zeros, ones))
+        self._depth = depth
         self._probability = self._estimate()
-        for _ in range(depth - _SUBTREE_DEPTH + 1):
+        while self._depth >= _subtree_depth(depth):
             self._climb()
 
-    def finish(self, crown: _Level) -> np.ndarray:
-        """The probabilities at the root, given the nodes of depth 1 as summed over all shards."""
-        self._node = np.searchsorted(crown.nodes, self.level.nodes)[self._node]
-        self.level = crown
-        for _ in range(_SUBTREE_DEPTH):
+    def finish(self, branches: _Level, crown: _Level) -> np.ndarray:
+        """The probabilities at the root, given the next two levels as summed over all shards."""
+        for totals in (branches.only(self.level.nodes), crown):
+            self._node = totals.nodes.searchsorted(self.level.nodes)[self._node]
+            self.level = totals
+            self._climb()
+        while self._depth >= 0:
             self._climb()
         return self._probability
 
@@ -109,15 +159,10 @@ class _Decision:
 
     def _climb(self) -> None:
         """Mix in this level's estimates by their posterior weight, and move to the level above."""
-        nodes, zeros, ones, log_children = self.level
-        log_own = _log_block_probability(zeros, ones)
-        log_sum = np.logaddexp(log_own, log_children)
-        own_weight = np.exp(log_own - log_sum)[self._node]
+        weights, parent, above = self.level.weigh()
+        own_weight = weights[self._node]
         self._probability = own_weight * self._estimate() + (1 - own_weight) * self._probability
-
-        parents, parent = np.unique(nodes >> 8, return_inverse=True)
-        sums = (np.bincount(parent, part) for part in (zeros, ones, log_sum - math.log(2)))
-        self.level, self._node = _Level(parents, *sums), parent[self._node]
+        self.level, self._node, self._depth = above, parent[self._node], self._depth - 1
 
 
 def _log_block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:

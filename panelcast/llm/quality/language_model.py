@@ -23,7 +23,7 @@ from panelcast.llm.support.workers import MEGABYTE, blocks, map_blocks, prepare_
 from panelcast.operators.joins import join_shuffled
 from panelcast.runtime.scratch import Stage, stage, workspace
 
-CONTEXT_BYTES = 4
+CONTEXT_BYTES = 5
 UNIGRAM_SMOOTHING = 0.1
 MAX_BROADCAST_KEYS = 1_500_000
 
@@ -60,8 +60,8 @@ def score_texts(documents: DataFrame, training: Column, depth: int = CONTEXT_BYT
         words = counts.where("key < 0")
         total, distinct = words.selectExpr("ifnull(sum(count), 0)", "count_if(count > 0)").first()
         share = (F.col("count") + UNIGRAM_SMOOTHING) / (total + UNIGRAM_SMOOTHING * (distinct + 1))
-        grams = keep(context_tree.with_log_probabilities(counts.where("key >= 0"), depth), "grams")
-        model = grams.unionByName(words.withColumn("log10", F.log10(share)))
+        grams = context_tree.with_log_probabilities(counts.where("key >= 0"), depth, keep)
+        model = keep(grams, "grams").unionByName(words.withColumn("log10", F.log10(share)))
         scores = stage(_apply(model, texts, depth, keep), "scores")
 
     bits_per_byte = -F.col("score") / F.log10(F.lit(2.0)) / (F.col("n_bytes") + 1)
