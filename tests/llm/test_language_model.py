@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import os
 import zlib
 from collections import Counter, defaultdict
 
@@ -71,16 +72,18 @@ def found_unigram_columns(rows) -> dict[int, tuple]:
     return {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows}
 
 
-@pytest.mark.parametrize(("broadcast_keys", "shard_grams"), [(10**6, 10**6), (60, 200)])
-def test_scores_equal_the_textbook_algorithm(spark, monkeypatch, broadcast_keys, shard_grams):
-    monkeypatch.setattr(language_model, "MAX_BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize(
+    ("depth", "sent_keys", "shard_grams"), [(5, 10**6, 10**6), (5, 60, 200), (2, 60, 200)]
+)
+def test_scores_equal_the_textbook_algorithm(spark, monkeypatch, depth, sent_keys, shard_grams):
+    monkeypatch.setattr(language_model, "MAX_BROADCAST_KEYS", sent_keys)
     monkeypatch.setattr(context_tree, "SHARD_GRAMS", shard_grams)
     texts = dict(enumerate([*corpus.ODD_TEXTS, *(corpus.prose(seed, 40) for seed in range(8))]))
     rows = corpus.rows_frame(spark, [*texts.items(), (4, texts[4]), (None, "no id")])
     documents = corpus.with_clashing_columns(rows, "training", "n_tokens")
-    scored = language_model.score_texts(documents, F.col("doc_id") % 3 != 0).collect()
+    scored = language_model.score_texts(documents, F.col("doc_id") % 3 != 0, depth).collect()
 
-    tree = TextbookTree(language_model.CONTEXT_BYTES)
+    tree = TextbookTree(depth)
     for doc_id, text in texts.items():
         if doc_id % 3:
             tree.learn(text)
@@ -107,6 +110,13 @@ def test_an_empty_table_has_no_scores(spark):
     assert language_model.score_texts(corpus.frame(spark, []), F.lit(True)).collect() == []
 
 
+def test_the_tree_beats_the_unigram_model_on_held_out_texts(spark, sample_folder):
+    folder = os.path.join(os.path.dirname(sample_folder), "sf0.01")
+    held_out = queries.language_model_scores(spark, folder).where("held_out")
+    tree, unigram = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert tree > unigram
+
+
 def test_query_scores_the_sample_corpus(spark, sample_folder):
     def is_training(doc_id: int) -> bool:
         return zlib.crc32(str(doc_id).encode()) % 10 != 0
