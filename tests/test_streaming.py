@@ -98,7 +98,8 @@ def test_a_plain_read_finds_each_enriched_report_once_after_a_replay(spark, inbo
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(sales, "consume_feed", stop_after_writing)
         sales.stream_enrich_reports(spark, inbox.folder, inbox.output)
-    inbox.deliver(FEED[350:])
+    for part in range(32):
+        inbox.deliver(FEED[350 + part :: 32])
     inbox.deliver(FEED[:10])
     with settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
         sales.stream_enrich_reports(spark, inbox.folder, inbox.output)
