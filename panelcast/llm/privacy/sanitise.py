@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation (after Sánchez and Batet, 2016).
 
-Masking an address does little if a name next to it occurs nowhere else. So every piece of personal
+Masking an address does little if a name in its text occurs nowhere else. So every piece of personal
 data is a protected entity, and the corpus tells how much each term reveals of it:
 
     disclosure(entity, term) = PMI(entity; term) / IC(entity)
@@ -15,13 +15,11 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -29,7 +27,7 @@ from panelcast.llm.privacy.patterns import KINDS, Span, entity_of, find_personal
 from panelcast.llm.support import arrays
 from panelcast.llm.support.documents import whole_text, with_text
 from panelcast.llm.support.workers import MEGABYTE, map_blocks, of_texts
-from panelcast.operators.joins import join_lookup, join_skewed
+from panelcast.operators.joins import join_lookup
 from panelcast.runtime.scratch import Stage, stage, workspace
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -39,7 +37,8 @@ _TERM = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _TERM_SEPARATORS = ~arrays.byte_set(
     (string.digits + string.ascii_letters).encode() + bytes(range(128, 256))
 )
-_MENTIONS = pa.list_(pa.struct({"entity": pa.string(), "terms": pa.list_(pa.binary())}))
+_TERMS = pa.list_(pa.binary())
+_MENTIONS = pa.struct({"entities": pa.list_(pa.string()), "terms": _TERMS, "fragments": _TERMS})
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _OUTCOME = pa.struct({"spans": pa.list_(_SPAN), "masked": pa.string()})
 
@@ -48,14 +47,13 @@ _OUTCOME = pa.struct({"spans": pa.list_(_SPAN), "masked": pa.string()})
 class Policy:
     """From which disclosure a term is generalised to its class, and from which it is removed.
 
-    A term goes with an entity if it stands within `reach` terms of it in `min_texts` different
-    texts. One text catches a rare name that is mentioned once, at the price of the odd rare word
-    that merely stands nearby; more texts spare those words.
+    A term goes with an entity if `min_texts` different texts hold both, however far apart. One text
+    catches a rare name that is mentioned once, at the price of the other rare words of that text;
+    more texts spare those words.
     """
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    reach: int = 10
     min_texts: int = 1
 
 
@@ -63,7 +61,7 @@ def with_sensitive_spans(documents: DataFrame, policy: Policy = Policy()) -> Dat
     """Add `spans` (`kind`, `start`, exclusive `end`, in code points), ordered by kind and start.
 
     First come those of `find_personal_data`. Then, as `generalised` and `removed`, come all
-    occurrences of the terms that stand near an entity in this text and reach a threshold for it. A
+    occurrences of the terms that reach a threshold for an entity anywhere in this text. A
     text without personal data has no spans, nor has a null or empty one. Every row counts and is
     answered, also a repeated one or one without an id. Other columns stay; no rows give no rows.
     """
@@ -101,40 +99,68 @@ def _examined(documents: DataFrame, policy: Policy) -> DataFrame:
 
 def _revealing_terms(rows: DataFrame, policy: Policy, keep: Stage) -> DataFrame:
     """Per `text_key`, a map of its revealing `terms` to their highest disclosure."""
-    found = of_texts(
-        rows.sparkSession, partial(_mentions, reach=policy.reach), from_arrow_type(_MENTIONS)
+    total = rows.count()
+    found = of_texts(rows.sparkSession, _mentions, from_arrow_type(_MENTIONS))
+    mentions = rows.select("text_key", found.alias("found")).select("text_key", "found.*")
+    mentions = keep(mentions.where(F.size("entities") > 0), "mentions")
+    entities = keep(_held_entities(mentions, policy, keep), "held-entities")
+
+    # A term in more documents misses the threshold even if it is in all those of the entity.
+    limit = F.col("with_entity") * (total / F.col("with_entity")) ** (1 - policy.generalise_from)
+    max_documents = entities.agg(F.max(F.ceil(limit))).first()[0] or 0
+    terms = _held_terms(rows, mentions, max_documents, keep)
+    pairs = join_lookup(terms, entities, ["text_key"], "inner")
+    at_best = _disclosure(F.col("with_entity"), total)
+    pairs = keep(pairs.where(at_best >= policy.generalise_from), "pairs")
+
+    scored = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
+        _disclosure(F.sum("copies"), total).alias("disclosure"), F.count("*").alias("texts")
     )
-    mentions = rows.select("text_key", found.alias("found")).select("text_key", F.inline("found"))
-    mentions = keep(mentions.withColumn("entity", F.xxhash64("entity")), "mentions")
-    neighbours = mentions.select("text_key", "entity", F.explode("terms").alias("term"))
-
-    strong = _disclosures(rows, mentions, policy, keep)
-    strong = keep(strong.where(F.col("disclosure") >= policy.generalise_from), "disclosures")
-    revealing = join_lookup(neighbours, strong, ["entity", "term"], "inner")
+    supported = scored.where(F.col("texts") >= policy.min_texts)
+    strong = supported.where(F.col("disclosure") >= policy.generalise_from)
+    strong = keep(strong.select("entity", "term", "disclosure"), "disclosures")
+    revealing = join_lookup(pairs, strong, ["entity", "term"], "inner")
     entry = F.struct("term", F.max("disclosure")).alias("entry")
-    terms = F.map_from_entries(F.collect_list("entry")).alias("terms")
-    return revealing.groupBy("text_key", "term").agg(entry).groupBy("text_key").agg(terms)
+    by_term = F.map_from_entries(F.collect_list("entry")).alias("terms")
+    return revealing.groupBy("text_key", "term").agg(entry).groupBy("text_key").agg(by_term)
+
+
+def _disclosure(with_both: Column, total: int) -> Column:
+    """From counts of documents: the two given, and the columns `with_entity` and `with_term`."""
+    information = F.log(total / F.col("with_entity"))
+    return F.try_divide(information + F.log(with_both / F.col("with_term")), information)
 
 
-def _disclosures(rows: DataFrame, mentions: DataFrame, policy: Policy, keep: Stage) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term`, from counts of documents."""
-    different_texts = F.count_distinct("text_key").alias("texts")
-    is_supported = F.col("texts") >= policy.min_texts
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), different_texts)
-    entities = keep(entities.where(is_supported).drop("texts"), "entities")
-    near = join_lookup(mentions, entities, ["entity"], "inner")
-    pairs = near.withColumn("term", F.explode("terms")).groupBy("entity", "with_entity", "term")
-    pairs = pairs.agg(F.count("*").alias("with_both"), different_texts).where(is_supported)
-    pairs = keep(pairs, "pairs")
+def _held_entities(mentions: DataFrame, policy: Policy, keep: Stage) -> DataFrame:
+    """Each `entity` of each `text_key`, and the number of documents `with_entity`.
+
+    Entities that are in the very same texts are disclosed alike, so they go by one hash of those
+    texts. A long list of addresses is then paired with its terms once, not once per address.
+    """
+    held = mentions.select("text_key", F.explode("entities").alias("value"))
+    held = keep(held.groupBy("text_key", F.xxhash64("value").alias("value")).count(), "values")
+    entities = held.groupBy("value").agg(
+        F.bit_xor("text_key").alias("entity"),
+        F.sum("count").alias("with_entity"),
+        F.count("*").alias("texts"),
+    )
+    entities = keep(entities.where(F.col("texts") >= policy.min_texts), "entities")
+    named = join_lookup(held, entities, ["value"], "inner")
+    return named.select("text_key", "entity", "with_entity").distinct()
 
+
+def _held_terms(rows: DataFrame, mentions: DataFrame, max_documents: int, keep: Stage) -> DataFrame:
+    """Each `term` of each `text_key` in `mentions`, if up to `max_documents` are `with_term`.
+
+    `copies` is the number of documents with that text.
+    """
     counted = map_blocks(rows.select("text"), _term_counts, "term binary, count long", 4 * MEGABYTE)
-    wanted = keep(pairs.select("term").distinct(), "terms")
-    counted = join_lookup(counted, wanted, ["term"], "left_semi")
+    counted = counted.union(mentions.select(F.explode("fragments"), F.lit(1)))
     terms = counted.groupBy("term").agg(F.sum("count").alias("with_term"))
-    information = F.log(rows.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-    disclosure = F.try_divide(mutual, information).alias("disclosure")
-    return join_skewed(pairs, terms, ["term"], "inner").select("entity", "term", disclosure)
+    terms = keep(terms.where(F.col("with_term") <= max_documents), "terms")
+    held = mentions.select("text_key", F.explode(F.concat("terms", "fragments")).alias("term"))
+    held = join_lookup(held, terms, ["term"], "inner")
+    return held.groupBy("text_key", "term", "with_term").agg(F.count("*").alias("copies"))
 
 
 def _rows_to_search(texts: pa.Array) -> list[int]:
@@ -150,20 +176,20 @@ def _terms_outside(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
         place = max(place, end)
 
 
-def _mentions(texts: pa.Array, reach: int) -> pa.Array:
-    """Per text, its entities with the distinct terms within reach of them."""
-    mentions: list[list] = [[]] * len(texts)
+def _mentions(texts: pa.Array) -> pa.Array:
+    """Per text with personal data, its distinct entities and all its distinct terms.
+
+    `fragments` are the further terms that remain where personal data covers only part of one.
+    """
+    mentions = [([], [], [])] * len(texts)
     for row in _rows_to_search(texts):
         text = texts[row].as_py()
         if not (spans := find_personal_data(text)):
             continue
-        terms = np.fromiter(chain.from_iterable(_terms_outside(text, spans)), int).reshape(-1, 2)
-        near: dict[str, set[bytes]] = {}
-        for span, middle in zip(spans, terms[:, 0].searchsorted([span.start for span in spans])):
-            around = terms[max(middle - reach, 0) : middle + reach].tolist()
-            found = near.setdefault(entity_of(text, span), set())
-            found.update(_normal_form(text[start:end]) for start, end in around)
-        mentions[row] = [(entity, sorted(found)) for entity, found in near.items()]
+        entities = {entity_of(text, span) for span in spans}
+        terms = set(map(_normal_form, _TERM.findall(text)))
+        outside = {_normal_form(text[start:end]) for start, end in _terms_outside(text, spans)}
+        mentions[row] = sorted(entities), sorted(terms), sorted(outside - terms)
     return pa.array(mentions, _MENTIONS)
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
 import re
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -73,6 +76,53 @@ def test_by_default_a_name_that_occurs_once_beside_an_address_is_removed(spark):
     assert masked == dict(enumerate(["write to [REDACTED] at [EMAIL]", *texts[1:]]))
 
 
+@pytest.mark.parametrize("adjacent", [0, 1])
+def test_a_name_is_removed_however_far_it_stands_from_the_address(spark, adjacent):
+    gaps = [""] * adjacent + ["and so on " * 20] * (4 - adjacent)
+    texts = [*(f"Quillfeather {gap}q@example.org" for gap in gaps), *["and so on"] * 396]
+    masked = dict(sanitise(corpus.frame(spark, texts)).collect())
+    assert masked == dict(enumerate([*(f"[REDACTED] {gap}[EMAIL]" for gap in gaps), *texts[4:]]))
+
+
+def test_a_name_counts_inside_an_address_and_when_joined_to_one(spark):
+    about = ["Quillfeather: quillfeather@example.org", *["to quillfeather@example.org"] * 3]
+    texts = [*about, "Tarnby192.0.2.1", *["to us"] * 395]
+    masked = dict(sanitise(corpus.frame(spark, texts)).collect())
+    assert (masked[0], masked[4]) == ("[REDACTED]: [EMAIL]", "[REDACTED][IP]")
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(0.6, 0.75, min_texts=2)])
+def test_pruning_and_shared_entities_give_what_scoring_every_pair_gives(spark, policy):
+    chance, texts = random.Random(0), []
+    for n in range(300):
+        words = [f"w{int(400 ** chance.random())}" for _ in range(30)]
+        if n < 60:
+            person = chance.randrange(25)
+            words = [f"name{person}", *words, f"p{person}@example.org", f"192.0.2.{person // 2}"]
+        texts.append(" ".join(words))
+    texts += texts[:5]
+    holders: dict[str, set[int]] = {}
+    for doc_id, text in enumerate(texts):
+        for word in text.split():
+            holders.setdefault(word, set()).add(doc_id)
+
+    def disclosure(entity: str, term: str) -> float:
+        both = holders[entity] & holders[term]
+        if len({texts[doc_id] for doc_id in both}) < policy.min_texts:
+            return 0
+        information = math.log(len(texts) / len(holders[entity]))
+        return 1 + math.log(len(both) / len(holders[term])) / information
+
+    for row in with_sensitive_spans(corpus.frame(spark, texts), policy).collect():
+        spans, revealing = plain_spans(row.text), []
+        for term in re.finditer(r"(w|name)[0-9]+", row.text if spans else ""):
+            highest = max(disclosure(row.text[start:end], term[0]) for _, start, end in spans)
+            if highest >= policy.generalise_from:
+                kind = "removed" if highest >= policy.remove_from else "generalised"
+                revealing.append((kind, *term.span()))
+        assert list(map(tuple, row.spans)) == spans + sorted(revealing)
+
+
 def test_an_entity_in_every_document_discloses_nothing_and_overlaps_are_masked_once(spark):
     texts = [f"call +4222222222222 now {n}" for n in range(4)]
     masked = sorted(row.text for row in sanitise(corpus.frame(spark, texts)).collect())
