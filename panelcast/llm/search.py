@@ -6,6 +6,7 @@ The bounds are those of LEMP (Teflioudi et al., 2015) and FEXIPRO (Li et al., 20
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,25 +30,33 @@ WAVE_GROWTH = 8
 
 _MATCHES = "query_id long, vec_id long, score long"
 _STEP_CANDIDATES = 256
-# Lengths are below 2^31, so there are at most about 2,000 tiers of length.
+# Components have 64 bits, so there are at most some 4,000 to 5,000 tiers of length.
 _TIERS_PER_DOUBLING = 64
-_MAX_SQUARED_LENGTH = 2.0**62
+# No sum can overflow in a pair whose lengths multiply to less than this.
+_SAFE_LENGTH_PRODUCT = 2.0**62
 # Far more than the rounding error of a bound, as a share of the product of the two lengths.
 _SLACK = 1e-9
 _NO_SCORE = np.iinfo(np.int64).min
+# With the score's sign, this stands for every score of its size or more.
+_OVERFLOW = np.iinfo(np.int64).max
 
 
 def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
     """`vec_id` and `vector`: each component x of `embedding` as the integer floor(scale * x).
 
-    Left out are rows without an id or a vector, with a null or non-finite component, or so long
-    that a product could overflow 64 bits. Rows with the same id count once, by the smallest vector.
+    Left out are rows without an id or a vector, or with a null or non-finite component. Rows with
+    the same id count once, by the smallest vector. An integer beyond 64 bits is an error.
     """
+
+    def integer(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        error = F.format_string("a component of vector %s overflows 64 bits", "vec_id")
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(error))
+
     rows = identified(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    vector = F.transform(scaled, lambda x: F.floor(x))
-    usable = rows.where(squared_length < _MAX_SQUARED_LENGTH)
+    usable = rows.where(F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf))
+    vector = F.transform("embedding", integer)
     return usable.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
 
 
@@ -57,6 +66,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     Both sides are as `quantized` gives them; other columns are ignored. A candidate with the
     query's own id is skipped, ties go to the smaller id, and a shorter vector is padded with zeros.
     A query gets all candidates if they are fewer than `k`, so an empty side gives no rows.
+    Vectors may have any length. A score that overflows 64 bits is an error if it is among the best.
 
     Candidates are searched in growing waves, longest first. A query takes its k-th match so far
     into a wave and gets back only better ones. It retires once no vector left is long enough.
@@ -75,7 +85,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
                 break
             matches = _search_wave(hopeful, wave, width, k).unionByName(best.drop("rank"))
             best = keep(top_k(matches, ["query_id"], [F.desc("score"), F.asc("vec_id")], k), "best")
-        return stage(best.select("query_id", "rank", "vec_id", "score"), "matches")
+        return stage(best.select("query_id", "rank", "vec_id", _checked_score()), "matches")
+
+
+def _checked_score() -> Column:
+    error = F.format_string("the score of %s and %s overflows 64 bits", "query_id", "vec_id")
+    fits = F.abs("score") < _OVERFLOW
+    return F.when(fits, F.col("score")).otherwise(F.raise_error(error)).alias("score")
 
 
 def _with_length(vectors: DataFrame) -> DataFrame:
@@ -208,7 +224,8 @@ def _search(
     for start in range(0, len(candidates), _STEP_CANDIDATES):
         step = by_length[start : start + _STEP_CANDIDATES]
         reach = query_lengths * lengths[step[0]]
-        needed = leaders.scores[:, -1] - _SLACK * reach
+        kth_scores = leaders.scores[:, -1]
+        needed = np.where(kth_scores == _NO_SCORE, -np.inf, kth_scores - _SLACK * reach)
         active = np.flatnonzero(reach >= needed)
         if len(active) == 0:
             break
@@ -217,9 +234,18 @@ def _search(
             row, column = np.divmod(hopeful[first : first + pairs_at_once], len(step))
             asking, chosen = active[row], step[column]
             scores = np.einsum("ij,ij->i", queries[asking], candidates[chosen])
+            at_risk = query_lengths[asking] * lengths[chosen] >= _SAFE_LENGTH_PRODUCT
+            for pair in np.flatnonzero(at_risk):
+                scores[pair] = _wide_score(queries[asking[pair]], candidates[chosen[pair]])
             leaders.offer(asking, ids[chosen], scores)
 
 
+def _wide_score(query: np.ndarray, candidate: np.ndarray) -> int:
+    """The inner product, summed in integers of any size, or `_OVERFLOW` with its sign."""
+    score = sum(map(operator.mul, query.tolist(), candidate.tolist()))
+    return max(-_OVERFLOW, min(score, _OVERFLOW))
+
+
 def _leading_directions(candidates: np.ndarray) -> np.ndarray:
     _, singular_values, directions = np.linalg.svd(candidates, full_matrices=False)
     energy = np.cumsum(singular_values**2)

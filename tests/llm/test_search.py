@@ -68,7 +68,7 @@ def test_equal_vectors_in_several_waves_tie_to_the_smallest_ids(spark, monkeypat
 
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     usable = [(0, [1.0, -0.25]), (-1, [0.5]), (2, []), (3, [-1.0, 2.0, 3.0])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf])]
     table = embeddings(spark, [*usable, *unusable, usable[1], (None, [9.0, 9.0])])
     vectors = search.quantized(corpus.with_clashing_columns(table, "vector", "rank"), 2)
     integers = {0: [2, -1], -1: [1], 2: [], 3: [-2, 4, 6]}
@@ -76,6 +76,30 @@ def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     assert sorted(map(tuple, found)) == brute_force(integers, integers, 10)
 
 
+def test_very_long_vectors_take_part_as_queries_and_candidates(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [3e6, 0.0]), (3, [-1.0, 4e9]), (4, [0.0, 0.0])]
+    vectors = search.quantized(embeddings(spark, rows), 1024)
+    integers = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in rows}
+    found = search.top_inner_products(vectors, vectors).collect()
+    assert sorted(map(tuple, found)) == brute_force(integers, integers, 10)
+
+
+def test_overflow_in_partial_sums_or_outside_the_best_does_no_harm(spark):
+    big = 2**40
+    integers = {0: [big, big], 1: [big + 1, -big], 2: [-big, -big], 3: [0, -1]}
+    rows = [(vec_id, list(map(float, vector))) for vec_id, vector in integers.items()]
+    vectors = search.quantized(embeddings(spark, rows), 1)
+    found = search.top_inner_products(vectors, vectors, k=2).collect()
+    assert sorted(map(tuple, found)) == brute_force(integers, integers, 2)
+
+
+@pytest.mark.parametrize("component", [1e10, -1e10, 1e30])
+def test_a_match_that_overflows_is_an_error(spark, component):
+    vectors = search.quantized(embeddings(spark, [(0, [1e10]), (1, [component])]), 2)
+    with pytest.raises(Exception, match="overflows 64 bits"):
+        search.top_inner_products(vectors, vectors).collect()
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = (search.quantized(embeddings(spark, rows), 1) for rows in ([(1, [1.0])], []))
     for asking, offered in ((some, none), (none, some), (none, none)):
