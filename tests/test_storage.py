@@ -143,3 +143,23 @@ def test_a_rerun_replaces_its_table_and_nothing_else(spark, tmp_path):
 def test_outputs_cannot_leave_their_folder(spark, tmp_path, name):
     with pytest.raises(ValueError):
         JobOutput(spark, str(tmp_path)).path(name)
+
+
+def test_a_draft_shrinks_while_its_table_is_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "SLICE_BYTES_PER_CORE", 1)
+    output, seen = JobOutput(spark, str(tmp_path)), []
+    output.write_table(spark.range(100, 110), "even")
+
+    with scratch.draft(spark.range(30, numPartitions=3), "numbers") as draft:
+        paths = draft.rows.inputFiles()
+
+        def even(rows):
+            left = sum(files.exists(spark, path) for path in paths)
+            seen.append((left, (tmp_path / "even" / "_SUCCESS").exists()))
+            return rows.where("id % 2 = 0")
+
+        written = output.write_draft(draft, even, "even")
+
+    # The first marker is that of the table being replaced.
+    assert seen == [(3, True), (2, False), (1, False), (0, True)]
+    assert contents(written) == [(number,) for number in range(0, 30, 2)]
