@@ -13,6 +13,7 @@ from panelcast.jobs import exports, features, panels, refresh
 from panelcast.keys import SERIES, SERIES_DAY
 from panelcast.operators.wide import parquet_header
 from panelcast.plans.features.table import FeatureTable
+from panelcast.runtime import files, scratch
 from panelcast.sources.outputs import JobOutput
 from panelcast.sources.report_tables import quarantine_table
 from panelcast.sources.retail import RetailData
@@ -136,6 +137,17 @@ def test_preparation_is_fitted_on_training_days_alone(spark, chain_folder, tmp_p
     assert prepared[medians.index].notna().all(axis=None)
 
 
+def test_preparation_leaves_no_unfilled_copy_behind(spark, tmp_path):
+    folder, shared = write_chain(tmp_path, only=["train_wide"]), scratch.shared_folder(spark)
+    before = set(files.list_names(spark, shared))
+
+    summary = features.training_fitted_preparation(spark, folder, folder)
+
+    added = set(files.list_names(spark, shared)) - before
+    assert not [name for name in added if name.startswith("features")]
+    assert summary.where("n_filled_training > 0").count() > 0
+
+
 def test_every_observed_weather_text_can_have_its_own_column(spark, chain, chain_folder, tmp_path):
     features.weather_one_hot_table(spark, chain_folder, str(tmp_path))
 
