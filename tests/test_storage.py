@@ -102,6 +102,20 @@ def test_a_lookup_opens_only_its_months_and_buckets(spark, table, rows):
     assert [len(found.inputFiles()) for found in (one_day, all_days, table.read())] == [1, 2, 8]
 
 
+def test_only_partitions_with_changes_are_joined_with_them(spark, table, rows, monkeypatch):
+    table.replace(rows(("a", JANUARY, 1), ("a", MARCH, 2)))
+    table.upsert(rows(("a", MARCH, 3)))
+    joined = []
+
+    def recorded(stored, *arguments, **options):
+        joined.extend(contents(stored.select(table.columns)))
+        return join_lookup(stored, *arguments, **options)
+
+    monkeypatch.setattr(keyed_table, "join_lookup", recorded)
+    assert contents(table.read()) == [("a", JANUARY, 1), ("a", MARCH, 3)]
+    assert joined == [("a", MARCH, 2)]
+
+
 def test_a_workspace_is_removed_when_its_block_ends(spark):
     with scratch.workspace(spark, "steps") as keep:
         path, *_ = keep(spark.range(3), "numbers").inputFiles()
