@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from panelcast.operators import day_tables, sales_features
-from panelcast.operators.lookback import with_series_features
+from panelcast.operators.lookback import LastDayFeatures, with_series_features
 from panelcast.plans.features import table
 from tests.support import assert_same_rows, physical_plan
 from tests.test_lookback import series
@@ -44,3 +44,16 @@ def test_vectorised_deviations_forget_a_spike(spark):
     groups = sales_features.volatility, sales_features.expanding_stats
     found = with_series_features(panel, *groups, vectorised=True)
     assert_same_rows(found, with_series_features(panel, *groups))
+
+
+def test_a_vectorised_forecast_day_has_the_same_features(chain):
+    packed = chain.sales.pack().frame.selectExpr("*", "explode(array(1, 2, 40, 9999)) AS days")
+    mornings = packed.selectExpr(
+        *("store_id", "product_id", "days", "DATE '2024-03-02' AS date"),
+        "slice(units_sold, 1, days) AS units_sold",
+    )
+    groups = (*table.LEAK_FREE_GROUPS, sales_features.prior_stats)
+    found = LastDayFeatures(*groups, vectorised=True).add_to(mornings).drop("units_sold")
+
+    assert "aggregate(" not in physical_plan(found)
+    assert_same_rows(found, LastDayFeatures(*groups).add_to(mornings).drop("units_sold"))
