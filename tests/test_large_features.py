@@ -6,7 +6,7 @@ import pytest
 
 from panelcast.operators import day_tables, sales_features
 from panelcast.operators.lookback import LastDayFeatures, with_series_features
-from panelcast.plans.features import table
+from panelcast.plans.features import screening, table
 from tests.support import assert_same_rows, physical_plan
 from tests.test_lookback import series
 
@@ -57,3 +57,14 @@ def test_a_vectorised_forecast_day_has_the_same_features(chain):
 
     assert "aggregate(" not in physical_plan(found)
     assert_same_rows(found, LastDayFeatures(*groups).add_to(mornings).drop("units_sold"))
+
+
+def test_the_drift_report_joins_series_only_while_they_are_packed(spark, chain_folder, monkeypatch):
+    expected = screening.feature_drift_report(spark, chain_folder)
+    monkeypatch.setattr(table, "MAX_WINDOWED_CELLS", 0)
+    report = screening.feature_drift_report(spark, chain_folder)
+    after_features, _ = physical_plan(report).split("MapInArrow")
+
+    assert "SortMergeJoin" not in after_features
+    assert "hashpartitioning(store_id" not in after_features
+    assert_same_rows(report, expected)
