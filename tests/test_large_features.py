@@ -7,6 +7,7 @@ import pytest
 from panelcast.operators import day_tables, sales_features
 from panelcast.operators.lookback import LastDayFeatures, with_series_features
 from panelcast.plans.features import screening, table
+from panelcast.plans.forecasting import studies
 from tests.support import assert_same_rows, physical_plan
 from tests.test_lookback import series
 
@@ -68,3 +69,21 @@ def test_the_drift_report_joins_series_only_while_they_are_packed(spark, chain_f
     assert "SortMergeJoin" not in after_features
     assert "hashpartitioning(store_id" not in after_features
     assert_same_rows(report, expected)
+
+
+def test_lags_and_means_of_a_packed_panel_are_exact_without_windows(chain):
+    packed = chain.sales.pack().join(chain.prices)
+    for target in packed.daily:
+        found, expected = (
+            with_series_features(panel, studies._recent_sales, target=target)
+            for panel in (packed, packed.melt())
+        )
+        assert "Window" not in physical_plan(found) and found.dtypes == expected.dtypes
+        assert_same_rows(found, expected, tolerance=0)
+
+
+def test_other_statistics_and_partial_series_of_a_packed_panel_are_those_of_windows(chain):
+    groups = sales_features.volatility, sales_features.expanding_stats
+    for packed in (chain.sales.pack(), chain.sales.followed_by(chain.horizon).join(chain.sales)):
+        found = with_series_features(packed, *groups)
+        assert_same_rows(found, with_series_features(packed.melt(), *groups))
